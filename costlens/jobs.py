@@ -67,11 +67,13 @@ class Inputs:
 
     @cached_property
     def accounts(self) -> DataFrame:
-        return account_list.load_accounts(self.account_lines)
+        """Listed accounts; a few hundred rows, cached for the run."""
+        return account_list.load_accounts(self.account_lines).cache()
 
     @cached_property
     def listed(self) -> AccountFilter:
-        return account_filter(self.accounts)
+        ids = account_list.parse_lines(self.account_lines).select("account_id").distinct()
+        return account_filter(ids, self.accounts)
 
 
 def window_start(as_of: dt.date, days: int) -> dt.date:

@@ -32,8 +32,13 @@ class AccountFilter:
         return df.join(ids, column, "left_semi")
 
 
-def account_filter(accounts: DataFrame, inline_limit: int = INLINE_LIMIT) -> AccountFilter:
-    rows = accounts.select("account_id").limit(inline_limit + 1).collect()
+def account_filter(ids: DataFrame, accounts: DataFrame | None = None,
+                   inline_limit: int = INLINE_LIMIT) -> AccountFilter:
+    """Filter on the distinct ``account_id`` values of ``ids``; at most
+    ``inline_limit`` ids are brought to the Spark driver, longer lists
+    are applied as a semi-join."""
+    accounts = ids if accounts is None else accounts
+    rows = ids.select("account_id").limit(inline_limit + 1).collect()
     if len(rows) > inline_limit:
         return AccountFilter(accounts, None)
     return AccountFilter(accounts, sorted({r["account_id"] for r in rows}))
@@ -59,25 +64,28 @@ def extend_accounts(accounts: DataFrame, discovered: list[tuple[str, DataFrame]]
     """Order-preserving union of listed and discovered accounts.
 
     ``discovered`` holds (source name, frame) pairs; each frame has
-    ``account_id`` and a bigint first-seen order key ``seen``.  Listed accounts come
-    first in list order, then accounts of each source not seen before, in
-    first-seen order.  Returns position, account_id, account_name, source.
+    ``account_id`` and an orderable first-seen key ``seen`` (the same type
+    for every source).  Listed accounts come first in list order, then
+    accounts of each source not seen before, in first-seen order.  Returns
+    position, account_id, account_name, source.
     """
-    listed = accounts.select(
-        "account_id", "account_name", F.lit(0).alias("_rank"),
-        F.col("account_ordinal").cast("bigint").alias("_k"),
-        F.lit("list").alias("source"))
-    parts = [listed]
+    parts = []
+    seen_type = None
     for rank, (source, frame) in enumerate(discovered, start=1):
+        seen_type = frame.schema["seen"].dataType.simpleString()
         parts.append(frame.filter(F.col("account_id").isNotNull()).groupBy("account_id").agg(
-            F.min("seen").alias("_first")).select(
+            F.min("seen").alias("_seen")).select(
             "account_id", F.lit("").alias("account_name"), F.lit(rank).alias("_rank"),
-            F.col("_first").cast("bigint").alias("_k"), F.lit(source).alias("source")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p, allowMissingColumns=False)
+            F.lit(None).cast("bigint").alias("_ordinal"), "_seen", F.lit(source).alias("source")))
+    listed = accounts.select(
+        "account_id", "account_name", F.lit(0).alias("_rank"),
+        F.col("account_ordinal").cast("bigint").alias("_ordinal"),
+        F.lit(None).cast(seen_type or "bigint").alias("_seen"), F.lit("list").alias("source"))
+    union = listed
+    for p in parts:
+        union = union.unionByName(p)
     best = union.groupBy("account_id").agg(
-        F.min(F.struct("_rank", "_k", "account_name", "source")).alias("b"))
-    flat = best.select("account_id", "b._rank", "b._k", "b.account_name", "b.source")
-    return with_position(flat, [F.col("_rank").asc(), F.col("_k").asc(), F.col("account_id").asc()]
-                         ).select("position", "account_id", "account_name", "source")
+        F.min(F.struct("_rank", "_ordinal", "_seen", "account_name", "source")).alias("b"))
+    flat = best.select("account_id", "b._rank", "b._ordinal", "b._seen", "b.account_name", "b.source")
+    order = [F.col("_rank").asc(), F.col("_ordinal").asc(), F.col("_seen").asc(), F.col("account_id").asc()]
+    return with_position(flat, order).select("position", "account_id", "account_name", "source")

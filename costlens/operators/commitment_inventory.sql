@@ -41,7 +41,7 @@ WITH deliveries AS (
                 WHEN (reservation_reservation_a_r_n IS NOT NULL AND reservation_reservation_a_r_n <> '') THEN CAST(CASE WHEN reservation_end_time IS NOT NULL AND trim(reservation_end_time) <> '' THEN TRY_CAST(reservation_end_time AS TIMESTAMPTZ) END AS TIMESTAMP) END AS end_time,
            CASE WHEN (savings_plan_savings_plan_a_r_n IS NOT NULL AND savings_plan_savings_plan_a_r_n <> '') THEN 'SavingsPlan' WHEN (reservation_reservation_a_r_n IS NOT NULL AND reservation_reservation_a_r_n <> '') THEN 'Reserved'
                 WHEN line_item_usage_type LIKE '%Spot%' THEN 'Spot' ELSE 'OnDemand' END AS purchase_option,
-           CASE WHEN line_item_product_code = 'AWSElementalMediaLive' THEN nullif(coalesce(string_split(line_item_line_item_description, 'reserved')[2], ''), '') 
+           CASE WHEN line_item_product_code = 'AWSElementalMediaLive' THEN string_split(line_item_line_item_description, 'reserved')[2] 
                 WHEN (savings_plan_savings_plan_a_r_n IS NOT NULL AND savings_plan_savings_plan_a_r_n <> '') THEN product_instance_type
                 ELSE string_split(line_item_line_item_description, ',')[2] END AS instance_type,
            CASE WHEN bill_billing_entity = 'AWS Marketplace' AND line_item_line_item_type NOT LIKE '%Discount%' THEN product_product_name

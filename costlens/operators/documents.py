@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from costlens.functions.columns import hourly_from_daily
 from costlens.operators.accounts import extend_accounts
-from costlens.operators.ordering import with_position
 
 DOCUMENT_ORDER = ["generated_at", "page", "response_id", "detail_index"]
 
@@ -42,12 +41,6 @@ def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
-def with_document_order(details: DataFrame, name: str = "doc_pos") -> DataFrame:
-    """Number details in document order (generated_at, page, response_id,
-    array position)."""
-    return with_position(details, [F.col(c).asc() for c in DOCUMENT_ORDER], name)
-
-
 def last_detail(details: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Per key, the values of the last detail in document order, plus the
     document position of the key's first detail (``first_seen``).  NULL
@@ -63,9 +56,9 @@ def recommendation_roster(accounts: DataFrame, sp_details: DataFrame,
                           types: list[str]) -> DataFrame:
     """Listed accounts, then accounts first seen in the Savings Plan details
     of each recommendation type in ``types``, in first-seen order."""
-    ordered = with_document_order(sp_details.filter(F.col("account_id").isNotNull()))
+    with_account = sp_details.filter(F.col("account_id").isNotNull())
     discovered = [
-        (t.lower(), ordered.filter(F.col("recommendation_type") == t)
-         .select("account_id", F.col("doc_pos").alias("seen")))
+        (t.lower(), with_account.filter(F.col("recommendation_type") == t)
+         .select("account_id", F.struct(*DOCUMENT_ORDER).alias("seen")))
         for t in types]
     return extend_accounts(accounts, discovered)

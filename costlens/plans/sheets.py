@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlens.operators.accounts import name_listed
-from costlens.operators.documents import last_detail, recommendation_roster, with_document_order
+from costlens.operators.documents import last_detail, recommendation_roster
 from costlens.operators.ordering import with_position
 from costlens.operators.reserved import top_region
 

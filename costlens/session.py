@@ -23,10 +23,16 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "costlens", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the costlens defaults."""
+                  app_name: str = "costlens", extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
+    """Create (or reuse) a local session with the costlens defaults.
+
+    On a cluster the session comes from the deployment; only the
+    ``SESSION_DEFAULTS`` matter there.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(SESSION_DEFAULTS)
+    conf["spark.driver.memory"] = driver_memory
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
