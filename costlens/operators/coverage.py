@@ -59,6 +59,18 @@ def daily_spend(eligible: DataFrame, keys: list[str] | None = None) -> DataFrame
             .withColumn("od_spend", F.col("eligible_spend") - F.col("covered_clamped")))
 
 
+def align_daily_spend(covered: DataFrame, total: DataFrame) -> DataFrame:
+    """The unfused form of :func:`daily_spend`: daily covered sums and daily
+    total sums (both keyed by account_id, service, day) aligned by a full
+    outer join, then clamped.  Kept for cross-checking the fused plan."""
+    keys = ["account_id", "service", "day"]
+    joined = covered.join(total, keys, "full_outer")
+    clamped = F.greatest(F.coalesce(F.col("covered_spend"), F.lit(0.0)), F.lit(0.0))
+    return joined.select(*keys, "covered_spend", "eligible_spend",
+                         clamped.alias("covered_clamped"),
+                         (F.col("eligible_spend") - clamped).alias("od_spend"))
+
+
 def daily_sp_spend(lines: DataFrame, window_start: dt.date) -> DataFrame:
     """Per (account, service, day): covered, eligible, clamped covered and
     on-demand spend over the trailing window, all accounts."""

@@ -26,6 +26,76 @@ SHEET_NAMES = [
 ]
 
 
+# Display headers of the eight report tables, as the report has always
+# shown them (typos included, since readers search for them), in column
+# order after the leading position column.
+SHEET_HEADERS = {
+    "compute-sp-recommendation": [
+        "Account ID", "Account Name", "Current totalHourly Commitment",
+        "Current Sum of spend_covered_by_sp ($)(60days)", "Current Sum of od_cost ($)(60days)",
+        "Current Sum of coverage (60days) (%)", "Recommand Hourly commitment to purchase (60days)",
+        "Estimated monthly savings amount ($)", "Estimated savings percentage (%)"],
+    "ec2_sp_recommendation": [
+        "Account ID", "Account Name", "Instance Family", "Hourly Commitment to Purchase",
+        "Estimated monthly savings amount", "Estimated monthly saving percentage"],
+    "elasticache-ri-recommendation": [
+        "Recommendation Date", "Account ID", "Account Name", "Projected RI Utilization(%)",
+        "Node Type", "Recommended Instance Quantity Purchase",
+        "Recommended Normalized Unit Quantity Purchase", "Cache Engine",
+        "Estimated Monthly Savings ($)", "Break Even Months ($)"],
+    "rds-ri-recommendation": [
+        "Recommendation Date", "Account ID", "Account Name", "Projected RI Utilization(%)",
+        "Database Engine", "Recommended Instance Quantity Purchase",
+        "Recommended Normalized Unit Quantity Purchase", "Instance Type",
+        "Estimated Monthly Savings ($)", "Break Even Months ($)"],
+    "ri-ec-coverage": [
+        "Account ID", "Account Name", "Product Region", "reservation_covered_hours",
+        "On Demand Hours", "Coverage (%)", "On Demand Cost ($)"],
+    "ri-rds-coverage": [
+        "Account ID", "Account Name", "Product Region", "reservation_covered_hours",
+        "On Demand Hours", "Coverage (%)", "On Demand Cost ($)"],
+    "sp-purchased": [
+        "Account ID", "Account Name", "RI/SP Type", "RI/SP resource arn", "RI/SP Expired Date",
+        "Instance Type", "RI/SP Term", "RI/SP Payment"],
+    "ri-purchased": [
+        "Account ID", "Account Name", "RI/SP Type", "RI/SP resource arn", "RI/SP Expired Date",
+        "Instance Type", "RI/SP Term", "RI/SP Payment"],
+}
+
+# Table columns behind each header, for the tables whose column set differs
+# from the header list (the recommendation sheets carry extra columns).
+SHEET_COLUMNS = {
+    "compute-sp-recommendation": [
+        "account_id", "account_name", "hourly_commitment", "covered_spend", "od_spend",
+        "coverage_pct", "recommended_hourly_commitment", "savings_amount", "savings_pct"],
+    "ec2_sp_recommendation": [
+        "account_id", "account_name", "instance_family", "recommended_hourly_commitment",
+        "savings_amount", "savings_pct"],
+    "elasticache-ri-recommendation": [
+        "generated_at", "account_id", "account_name", "average_utilization", "node_type",
+        "quantity", "normalized_units", "product_description", "monthly_savings",
+        "break_even_months"],
+    "rds-ri-recommendation": [
+        "generated_at", "account_id", "account_name", "average_utilization", "engine",
+        "quantity", "normalized_units", "instance_type", "monthly_savings", "break_even_months"],
+    "ri-ec-coverage": ["account_id", "account_name", "region", "covered_hours", "od_hours",
+                       "coverage_pct", "od_cost"],
+    "ri-rds-coverage": ["account_id", "account_name", "region", "covered_hours", "od_hours",
+                        "coverage_pct", "od_cost"],
+    "sp-purchased": ["account_id", "account_name", "label", "arn", "end_time", "instance_type",
+                     "term", "payment"],
+    "ri-purchased": ["account_id", "account_name", "label", "arn", "end_time", "instance_type",
+                     "term", "payment"],
+}
+
+
+def report_layout(df: DataFrame, sheet: str) -> DataFrame:
+    """A report table as displayed: position first, then its columns under
+    their display headers."""
+    pairs = zip(SHEET_COLUMNS[sheet], SHEET_HEADERS[sheet])
+    return df.select(F.col("position").alias("#"), *[F.col(c).alias(h) for c, h in pairs])
+
+
 def compute_sp_sheet(accounts: DataFrame, hourly: DataFrame, coverage: DataFrame,
                      sp_details: DataFrame) -> DataFrame:
     """compute-sp-recommendation: listed accounts, then unlisted accounts of

@@ -7,7 +7,7 @@ Parsing is done with Spark's CSV parser on each cleaned line, so quoting
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.operators.ordering import with_position
@@ -75,3 +75,14 @@ def account_list_issues(lines: DataFrame) -> DataFrame:
               .when(F.col("had_bom"), "had_bom"))
     return (joined.select("line_no", "account_id", reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
+
+
+def read_account_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read a raw account-list CSV file as (line_no, line) rows.
+
+    The list is one small UTF-8 file, read whole and split into lines so
+    the file order is kept as ``line_no``.
+    """
+    text = spark.read.text(path, wholetext=True)
+    return text.select(F.posexplode(F.split(F.col("value"), "\n")).alias("line_no", "line")).select(
+        F.col("line_no").cast("bigint"), "line")
