@@ -1,10 +1,12 @@
 """Distributed row numbering for ordered report tables.
 
 A global ``row_number()`` with no ``PARTITION BY`` moves every row into one
-task.  ``with_position`` numbers rows in a total order without that: rows are
-range-partitioned on the order keys, numbered inside each range, and shifted
-by the row counts of the ranges before them.  Only one small row per range
-(at most ``spark.sql.shuffle.partitions`` rows) is broadcast.
+task.  ``with_position`` numbers rows in a total order without that: rows
+are range-partitioned on the order keys and sorted inside each range;
+``monotonically_increasing_id`` then encodes (range, rank within range) in
+one value, and each row is shifted by the row counts of the ranges before
+it.  Only one small row per range (at most the number of ranges) is
+broadcast, and the range exchange is shared by both uses.
 """
 
 from __future__ import annotations
@@ -12,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# monotonically_increasing_id puts the partition index above bit 33.
+_RANGE_SHIFT = 33
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
                   partitions: int | None = None) -> DataFrame:
@@ -22,15 +27,16 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     """
     if partitions is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(partitions, *order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = (df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+              .withColumn("_id", F.monotonically_increasing_id()))
+    numbered = ranged.select(
+        "*", F.shiftright("_id", _RANGE_SHIFT).alias("_range"),
+        (F.col("_id") - F.shiftleft(F.shiftright("_id", _RANGE_SHIFT), _RANGE_SHIFT)).alias("_local"))
+    sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_range",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_range")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_range", "_local", "_offset"))
+        F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+    return (numbered.join(F.broadcast(offsets), "_range")
+            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
+            .drop("_id", "_range", "_local", "_offset"))

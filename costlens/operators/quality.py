@@ -7,7 +7,7 @@ aggregation; nothing is gathered per delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.columns import is_set, parse_iso_utc
@@ -51,38 +51,51 @@ def billing_quarantine(current: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
+def _delivery_rank(deliveries: DataFrame) -> DataFrame:
+    """Rank the deliveries of each payer and period, newest first.
+
+    ``deliveries`` has one row per delivery, so each window partition holds
+    the handful of deliveries of one payer and month, never billing lines.
+    """
+    w = Window.partitionBy(*DELIVERY_KEY).orderBy(F.col("delivered_at").desc(),
+                                                  F.col("assembly_id").desc())
+    return deliveries.withColumn("_rank", F.row_number().over(w))
+
+
 def billing_quality_report(billing: DataFrame) -> DataFrame:
     """Per delivery (assembly, payer, billing period): row counts, repeats,
     whether a newer delivery supersedes it, and issue counts over its
-    distinct rows."""
+    distinct rows.
+
+    One pass: rows are first collapsed to distinct rows with their copy
+    count (partial aggregation per task absorbs large groups of copies),
+    then rolled up per delivery.  Rows equal on the line key are copies, so
+    de-duplicating the key plus the checked columns counts distinct rows
+    without shuffling every column.
+    """
     keys = ["assembly_id", "bill_payer_account_id", "bill_billing_period_start_date"]
-    counted = billing.groupBy(*keys).agg(
-        F.max("delivered_at").alias("delivered_at"), F.count(F.lit(1)).alias("row_count"))
-    # Rows equal on the line key are copies, so de-duplicating the key plus
-    # the checked columns counts distinct rows without shuffling every column.
     checked = list(dict.fromkeys(LINE_KEY + keys + [
         "line_item_usage_account_id", "product_servicecode", "line_item_unblended_cost",
         "line_item_usage_start_date"] + VALIDATION_COLUMNS))
-    distinct_rows = billing.select(*checked).distinct()
+    distinct_rows = billing.groupBy(*checked).agg(
+        F.count(F.lit(1)).alias("_copies"), F.max("delivered_at").alias("_delivered_at"))
     period = F.col("bill_billing_period_start_date")
-    issues = distinct_rows.groupBy(*keys).agg(
+    per_delivery = distinct_rows.groupBy(*keys).agg(
+        F.max("_delivered_at").alias("delivered_at"),
+        F.sum("_copies").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(F.col("line_item_usage_account_id").isNull()).alias("null_account"),
         F.count_if(F.col("product_servicecode").isNull()).alias("null_servicecode"),
         F.count_if(F.coalesce(bad_end_time(), F.lit(False))).alias("bad_end_time"),
         F.count_if(F.col("line_item_unblended_cost") < 0).alias("negative_cost"),
         F.count_if(F.col("line_item_usage_start_date") < period).alias("before_period"))
-    per_delivery = counted.join(issues, keys)
-    newest = per_delivery.groupBy(*DELIVERY_KEY).agg(
-        F.max(F.struct("delivered_at", "assembly_id")).alias("_newest"))
-    out = per_delivery.join(newest, DELIVERY_KEY)
-    superseded = F.struct("delivered_at", "assembly_id") < F.col("_newest")
-    return out.select(
+    ranked = _delivery_rank(per_delivery)
+    return ranked.select(
         "assembly_id", F.col("bill_payer_account_id").alias("payer_id"),
         period.alias("billing_period"), "delivered_at", "row_count", "distinct_rows",
         (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
-        superseded.alias("superseded"), "null_account", "null_servicecode", "bad_end_time",
-        "negative_cost", "before_period")
+        (F.col("_rank") > 1).alias("superseded"), "null_account", "null_servicecode",
+        "bad_end_time", "negative_cost", "before_period")
 
 
 def delivery_restatement_diff(billing: DataFrame) -> DataFrame:
@@ -91,39 +104,31 @@ def delivery_restatement_diff(billing: DataFrame) -> DataFrame:
     cost, and the cost of both deliveries.
 
     Deliveries are ranked per (payer, period) on a tiny per-delivery
-    aggregate; only the lines of the two compared deliveries are joined,
-    on the line identity.
+    aggregate; the two compared deliveries of every period (at most two per
+    payer and month, a bounded list) tag the billing rows in one scan, and a
+    single aggregation per line identity compares them.
     """
     deliveries = billing.groupBy(*DELIVERY_KEY, "assembly_id").agg(
         F.max("delivered_at").alias("delivered_at"))
-    ranked = deliveries.groupBy(*DELIVERY_KEY).agg(
-        F.max(F.struct("delivered_at", "assembly_id")).alias("_n"),
-        F.count(F.lit(1)).alias("_deliveries"))
-    older = deliveries.join(ranked, DELIVERY_KEY).filter(
-        F.struct("delivered_at", "assembly_id") < F.col("_n"))
-    previous = older.groupBy(*DELIVERY_KEY).agg(
-        F.max(F.struct("delivered_at", "assembly_id")).alias("_p"))
-    pairs = ranked.filter(F.col("_deliveries") >= 2).join(previous, DELIVERY_KEY).select(
-        *DELIVERY_KEY, F.col("_n.assembly_id").alias("new_assembly_id"),
-        F.col("_p.assembly_id").alias("old_assembly_id"))
+    ranked = _delivery_rank(deliveries).filter(F.col("_rank") <= 2)
+    pairs = ranked.groupBy(*DELIVERY_KEY).agg(
+        F.max(F.when(F.col("_rank") == 1, F.col("assembly_id"))).alias("new_assembly_id"),
+        F.max(F.when(F.col("_rank") == 2, F.col("assembly_id"))).alias("old_assembly_id")).filter(
+        F.col("old_assembly_id").isNotNull())
+    sides = ranked.select(*DELIVERY_KEY, "assembly_id", (F.col("_rank") == 1).alias("_is_new"))
     line = ["identity_line_item_id", "identity_time_interval"]
-    rows = billing.select(*DELIVERY_KEY, "assembly_id", *line, "line_item_unblended_cost").distinct()
-    new_rows = rows.join(pairs.select(*DELIVERY_KEY, F.col("new_assembly_id").alias("assembly_id")),
-                         DELIVERY_KEY + ["assembly_id"], "left_semi")
-    old_rows = rows.join(pairs.select(*DELIVERY_KEY, F.col("old_assembly_id").alias("assembly_id")),
-                         DELIVERY_KEY + ["assembly_id"], "left_semi")
-    new_lines = new_rows.groupBy(*DELIVERY_KEY, *line).agg(
-        F.collect_set("line_item_unblended_cost").alias("_new_costs"),
-        F.sum("line_item_unblended_cost").alias("_new_cost"))
-    old_lines = old_rows.groupBy(*DELIVERY_KEY, *line).agg(
-        F.collect_set("line_item_unblended_cost").alias("_old_costs"),
-        F.sum("line_item_unblended_cost").alias("_old_cost"))
-    both = new_lines.join(old_lines, DELIVERY_KEY + line, "full_outer")
-    in_new = F.col("_new_costs").isNotNull()
-    in_old = F.col("_old_costs").isNotNull()
-    changed = in_new & in_old & ~F.coalesce(
-        (F.col("_new_costs") == F.col("_old_costs")), F.lit(False))
-    stats = both.groupBy(*DELIVERY_KEY).agg(
+    rows = billing.select(*DELIVERY_KEY, "assembly_id", *line, "line_item_unblended_cost").join(
+        F.broadcast(sides), DELIVERY_KEY + ["assembly_id"], "inner")
+    cost = F.col("line_item_unblended_cost")
+    is_new = F.col("_is_new")
+    per_line = rows.groupBy(*DELIVERY_KEY, *line).agg(
+        F.max(is_new.cast("int")).alias("_in_new"),
+        F.max((~is_new).cast("int")).alias("_in_old"),
+        F.max(F.when(is_new, cost)).alias("_new_cost"),
+        F.max(F.when(~is_new, cost)).alias("_old_cost"))
+    in_new, in_old = F.col("_in_new") == 1, F.col("_in_old") == 1
+    changed = in_new & in_old & ~F.col("_new_cost").eqNullSafe(F.col("_old_cost"))
+    stats = per_line.groupBy(*DELIVERY_KEY).agg(
         F.count_if(in_new & ~in_old).alias("lines_added"),
         F.count_if(in_old & ~in_new).alias("lines_dropped"),
         F.count_if(changed).alias("lines_changed"),
