@@ -9,6 +9,7 @@ billed since 2023-10-01; every job accepts other values as keywords.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,17 +37,43 @@ LOOKBACK_DAYS = 60
 SINCE = dt.date(2023, 10, 1)
 
 
+# Resolved lookups (newest deliveries, listed account ids) per input
+# snapshot, so a session running many queries over unchanged inputs resolves
+# them once.  A snapshot is the set of input files with their sizes and
+# modification times; a new or rewritten file changes it.
+_RESOLVED: dict[tuple, object] = {}
+
+
+def _snapshot(df: DataFrame) -> tuple:
+    files = []
+    for f in sorted(df.inputFiles()):
+        local = f[len("file:"):] if f.startswith("file:") else None
+        if local is not None and os.path.exists(local):
+            st = os.stat(local)
+            files.append((f, st.st_size, st.st_mtime_ns))
+        else:
+            files.append((f, None, None))
+    return tuple(files)
+
+
 class Inputs:
     """Lazily read inputs of one data folder, shared by the jobs of a run.
 
     The newest-delivery selector and the listed-account filter are resolved
-    once and reused by every query built from the same inputs.
+    once per input snapshot and reused by every query built from the same
+    inputs.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
 
+    def _resolved(self, kind: str, df: DataFrame, build):
+        key = (self.spark.sparkContext.applicationId, kind, _snapshot(df))
+        if key not in _RESOLVED:
+            _RESOLVED[key] = build()
+        return _RESOLVED[key]
+
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
@@ -56,7 +83,7 @@ class Inputs:
 
     @cached_property
     def selector(self) -> CurrentSelector:
-        return current_selector(self.billing)
+        return self._resolved("deliveries", self.billing, lambda: current_selector(self.billing))
 
     def current(self, columns: list[str] | None = None) -> DataFrame:
         return current_lines(self.billing, columns, self.selector)
@@ -67,13 +94,16 @@ class Inputs:
 
     @cached_property
     def accounts(self) -> DataFrame:
-        """Listed accounts; a few hundred rows, cached for the run."""
-        return account_list.load_accounts(self.account_lines).cache()
+        """Listed accounts: one parse per account-list snapshot, kept in
+        memory (a few hundred rows) for every query of the session."""
+        return self._resolved("account_table", self.account_lines,
+                              lambda: account_list.load_accounts(self.account_lines).cache())
 
     @cached_property
     def listed(self) -> AccountFilter:
         ids = account_list.parse_lines(self.account_lines).select("account_id").distinct()
-        return account_filter(ids, self.accounts)
+        resolved = self._resolved("accounts", self.account_lines, lambda: account_filter(ids))
+        return AccountFilter(self.accounts, resolved.ids)
 
 
 def window_start(as_of: dt.date, days: int) -> dt.date:
