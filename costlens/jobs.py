@@ -547,8 +547,13 @@ def report_tables(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, since=SINCE,
     coverage and commitment inventory are computed once each and split by
     service and option."""
     inp = _inputs(spark, data_dir, inputs)
-    ri_cov = ri_coverage(spark, data_dir, as_of, days, inp).cache()
-    inventory = commitment_inventory(spark, data_dir, as_of, since, inp).cache()
+    ri_cov = ri_coverage(spark, data_dir, as_of, days, inp)
+    inventory = commitment_inventory(spark, data_dir, as_of, since, inp)
+    return _report_tables(inp, as_of, days, ri_cov, inventory)
+
+
+def _report_tables(inp: Inputs, as_of, days, ri_cov: DataFrame, inventory: DataFrame) -> dict:
+    spark, data_dir = inp.spark, inp.data_dir
     sp_det = _sp_details(inp)
     ri_det = _ri_details(inp)
     hourly = sp_hourly_commitment(spark, data_dir, as_of, inp)
@@ -570,8 +575,16 @@ def commitment_report(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, since=SI
     """Build and publish the eight-table report; returns rows per table."""
     root = report_root or run_folder(spark, "reports")
     inp = Inputs(spark, data_dir)
-    tables = report_tables(spark, data_dir, as_of, days, since, inp)
-    return write_report(spark, tables, root, window_start(as_of, days), as_of)
+    # The reserved coverage and the inventory feed two tables each: keep
+    # these small aggregates in memory while the report is written.
+    ri_cov = ri_coverage(spark, data_dir, as_of, days, inp).cache()
+    inventory = commitment_inventory(spark, data_dir, as_of, since, inp).cache()
+    try:
+        tables = _report_tables(inp, as_of, days, ri_cov, inventory)
+        return write_report(spark, tables, root, window_start(as_of, days), as_of)
+    finally:
+        ri_cov.unpersist()
+        inventory.unpersist()
 
 
 # ---------------------------------------------------------------- streaming aggregates

@@ -11,7 +11,7 @@ broadcast, and the range exchange is shared by both uses.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # monotonically_increasing_id puts the partition index above bit 33.
@@ -33,10 +33,16 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
         "*", F.shiftright("_id", _RANGE_SHIFT).alias("_range"),
         (F.col("_id") - F.shiftleft(F.shiftright("_id", _RANGE_SHIFT), _RANGE_SHIFT)).alias("_local"))
     sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_range",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
+    # One row holding every range's size (bounded by the number of ranges),
+    # turned into per-range offsets by a prefix sum over that array.
+    ranges = sizes.agg(F.sort_array(F.collect_list(F.struct("_range", "_n"))).alias("_sizes"))
+    prefix = F.transform(
+        "_sizes",
+        lambda x, i: F.struct(
+            x["_range"].alias("_range"),
+            F.aggregate(F.slice("_sizes", 1, i), F.lit(0).cast("bigint"),
+                        lambda acc, y: acc + y["_n"]).alias("_offset")))
+    offsets = ranges.select(F.explode(prefix).alias("_o")).select("_o._range", "_o._offset")
     return (numbered.join(F.broadcast(offsets), "_range")
             .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
             .drop("_id", "_range", "_local", "_offset"))

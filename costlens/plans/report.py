@@ -9,6 +9,7 @@ replaces the earlier report.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,16 +32,24 @@ def read_table(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 
 def write_report(spark: SparkSession, tables: dict[str, DataFrame], root: str,
-                 window_start: dt.date, as_of: dt.date) -> DataFrame:
-    """Write every table and return (sheet, row_count) of what was written."""
+                 window_start: dt.date, as_of: dt.date, parallelism: int = 4) -> DataFrame:
+    """Write every table and return (sheet, row_count) of what was written.
+
+    The tables are independent small jobs, so up to ``parallelism`` of them
+    are submitted at once; the cluster schedules their tasks side by side.
+    """
     location = report_location(root, window_start, as_of)
-    counts = []
-    for name, df in tables.items():
-        path = f"{location}/{name}"
-        write_table(df, path)
-        back = read_table(spark, path, df)
-        counts.append(back.select(F.lit(name).alias("sheet"),
-                                  F.count(F.lit(1)).alias("row_count")))
+
+    def publish(item):
+        name, df = item
+        write_table(df, f"{location}/{name}")
+        return name
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(publish, tables.items()))
+    counts = [read_table(spark, f"{location}/{name}", df).select(
+        F.lit(name).alias("sheet"), F.count(F.lit(1)).alias("row_count"))
+        for name, df in tables.items()]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
