@@ -45,6 +45,18 @@ DELIVERY_COLUMNS = ["billing_period", "payer_id", "assembly_id"]
 # the Spark driver; a billing export has one per payer and month.
 MAX_DECISIONS = 100000
 
+# Files written per table partition by one batch.  Rows are spread over this
+# many writer tasks per (billing period, payer) by a hash of the line key, so
+# a payer-month holding a large share of all rows is written in parallel and
+# the partition still gets a bounded number of files.
+FILES_PER_PARTITION = 16
+
+
+def _spread(df: DataFrame, partitions: list[str]) -> DataFrame:
+    """Cluster rows by table partition, split each into hash slices."""
+    slice_ = F.pmod(F.xxhash64(*LINE_KEY), F.lit(FILES_PER_PARTITION))
+    return df.repartition(*[F.col(c) for c in partitions], slice_)
+
 
 def _with_partitions(df: DataFrame) -> DataFrame:
     return (df.withColumn("billing_period", F.to_date("bill_billing_period_start_date"))
@@ -101,12 +113,17 @@ def applied_deliveries(spark: SparkSession, root: str, before_batch: int | None
     return _newest(seen, PARTITION_COLUMNS)
 
 
-def apply_batch(batch: DataFrame, batch_id: int, root: str, validate: bool = True) -> None:
+def apply_batch(batch: DataFrame, batch_id: int, root: str, validate: bool = True) -> DataFrame:
     """Apply one batch of delivered billing rows to the table under ``root``.
 
     With ``validate`` rows failing the validation rules go to the
     quarantine instead of the table; without it the table mirrors the
     current lines as delivered.
+
+    Returns the rows this batch adds to the table (with ``billing_period``,
+    ``payer_id`` and ``_batch_id``), a lazy frame that depends only on the
+    batch and on earlier batches, so evaluating it again after the writes,
+    or after a restart, gives the same rows.
     """
     spark = batch.sparkSession
     rows = _with_partitions(batch.select(*BILLING_COLUMNS)).withColumn(
@@ -139,21 +156,25 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, validate: bool = Tru
     lines_path = f"{root}/lines"
 
     replace = valid.filter(F.col("_mode") == "replace").drop("_mode")
-    if any(r["_mode"] == "replace" for r in plan):
-        _write_overwrite(replace, lines_path, PARTITION_COLUMNS)
+    extend = valid.filter(F.col("_mode") == "extend").drop("_mode")
+    this_batch = None
+    existing = _read(spark, root, "lines")
+    if existing is not None:
+        keys = existing.select(*PARTITION_COLUMNS, *LINE_KEY, "_batch_id").join(
+            F.broadcast(winners.filter(F.col("_mode") == "extend").drop("_mode")),
+            DELIVERY_COLUMNS, "left_semi")
+        earlier = keys.filter(F.col("_batch_id") < batch_id).drop("_batch_id")
+        this_batch = keys.filter(F.col("_batch_id") == batch_id).drop("_batch_id")
+        extend = extend.join(earlier, PARTITION_COLUMNS + LINE_KEY, "left_anti")
+    added = replace.unionByName(extend)
 
+    if any(r["_mode"] == "replace" for r in plan):
+        _write_overwrite(_spread(replace, PARTITION_COLUMNS), lines_path, PARTITION_COLUMNS)
     if any(r["_mode"] == "extend" for r in plan):
-        extend = valid.filter(F.col("_mode") == "extend").drop("_mode")
-        existing = _read(spark, root, "lines")
-        if existing is not None:
-            keys = existing.select(*PARTITION_COLUMNS, *LINE_KEY, "_batch_id").join(
-                F.broadcast(winners.filter(F.col("_mode") == "extend").drop("_mode")),
-                DELIVERY_COLUMNS, "left_semi")
-            earlier = keys.filter(F.col("_batch_id") < batch_id).drop("_batch_id")
-            this_batch = keys.filter(F.col("_batch_id") == batch_id).drop("_batch_id")
-            extend = (extend.join(earlier, PARTITION_COLUMNS + LINE_KEY, "left_anti")
-                      .join(this_batch, PARTITION_COLUMNS + LINE_KEY, "left_anti"))
-        extend.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(lines_path)
+        missing = extend if this_batch is None else extend.join(
+            this_batch, PARTITION_COLUMNS + LINE_KEY, "left_anti")
+        (_spread(missing, PARTITION_COLUMNS).write.mode("append")
+         .partitionBy(*PARTITION_COLUMNS).parquet(lines_path))
 
     quarantined = (chosen.filter(F.col("_reason").isNotNull())
                    .select(*QUARANTINE_COLUMNS, F.col("_reason").alias("reason"),
@@ -162,6 +183,7 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, validate: bool = Tru
     _write_overwrite(quarantined, f"{root}/quarantine", ["_batch_id"])
     _write_overwrite(stats.withColumn("_batch_id", F.lit(batch_id).cast("bigint")),
                      f"{root}/deliveries", ["_batch_id"])
+    return added
 
 
 def read_current_table(spark: SparkSession, root: str) -> DataFrame:

@@ -7,12 +7,13 @@ Streaming; a batch replayed after a restart is re-applied idempotently (the
 apply step keys its decisions and writes by batch id), so nothing is lost
 or counted twice.
 
-Aggregates are kept as contribution tables: after a batch, the aggregate of
-every (billing period, payer) the batch touched is recomputed from the
-table and overwrites that partition.  Readers combine the contributions of
-each period's newest delivery only, so a superseded delivery's contribution
-disappears as soon as a newer one is applied, and late rows for old usage
-days land in the period they were billed in.
+Aggregates are kept as contribution tables: each batch stores the partial
+aggregate of exactly the rows it added to the table, keyed by its batch id,
+so the work per batch is proportional to the batch, not to the table.
+Readers combine the contributions of each period's newest delivery only,
+so a superseded delivery's contribution disappears as soon as a newer one
+is applied, and late rows for old usage days land in the period they were
+billed in.
 """
 
 from __future__ import annotations
@@ -22,12 +23,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from costlens.plans.ingest import (
-    DELIVERY_COLUMNS, LINES_SCHEMA, PARTITION_COLUMNS, apply_batch, applied_deliveries)
-from costlens.sources.tables import BILLING_COLUMNS, BILLING_SCHEMA
+from costlens.plans.ingest import DELIVERY_COLUMNS, apply_batch, applied_deliveries
+from costlens.sources.tables import BILLING_SCHEMA
 
 Contribution = Callable[[DataFrame], DataFrame]
 
@@ -48,41 +47,29 @@ def read_billing_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(stream_source_path(source))
 
 
-def _touched(batch: DataFrame) -> DataFrame:
-    return (batch.select(F.to_date("bill_billing_period_start_date").alias("billing_period"),
-                         F.col("bill_payer_account_id").alias("payer_id")).distinct())
+def write_contribution(added: DataFrame, batch_id: int, root: str, name: str,
+                       contribution: Contribution) -> None:
+    """Store the ``name`` contribution of the rows one batch added.
 
-
-def refresh_contributions(spark: SparkSession, root: str, touched: DataFrame, name: str,
-                          contribution: Contribution) -> None:
-    """Recompute the ``name`` contributions of the touched partitions.
-
-    ``contribution`` maps current billing rows (with ``billing_period``,
+    ``contribution`` maps billing rows (with ``billing_period``,
     ``payer_id`` and ``assembly_id``) to partial aggregates that keep those
-    three columns among their grouping keys.
+    three columns among their grouping keys.  The result is written under
+    the batch id, so a replayed batch rewrites exactly its own part.
     """
-    lines = spark.read.schema(LINES_SCHEMA).option("basePath", f"{root}/lines").parquet(f"{root}/lines")
-    applied = applied_deliveries(spark, root)
-    scope = touched.join(applied, PARTITION_COLUMNS, "inner").select(*DELIVERY_COLUMNS)
-    current = lines.join(F.broadcast(scope), DELIVERY_COLUMNS, "left_semi").select(
-        *BILLING_COLUMNS, *PARTITION_COLUMNS).distinct()
-    (contribution(current).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS).parquet(f"{root}/{name}"))
+    part = contribution(added).withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
+    (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_batch_id").parquet(f"{root}/{name}"))
 
 
 def read_contributions(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """Contributions of each period's newest delivery."""
+    """Contributions of each period's newest delivery, over all batches."""
     path = f"{root}/{name}"
     try:
-        inferred = spark.read.parquet(path).schema
+        parts = spark.read.parquet(path)
     except AnalysisException:
         return None
-    data_fields = [f for f in inferred.fields if f.name not in PARTITION_COLUMNS]
-    schema = T.StructType(data_fields + [T.StructField("billing_period", T.DateType()),
-                                         T.StructField("payer_id", T.StringType())])
-    parts = spark.read.schema(schema).option("basePath", path).parquet(path)
     applied = applied_deliveries(spark, root)
-    return parts.join(applied.select(*DELIVERY_COLUMNS), DELIVERY_COLUMNS, "left_semi")
+    return parts.join(applied.select(*DELIVERY_COLUMNS), DELIVERY_COLUMNS, "left_semi").drop("_batch_id")
 
 
 def start_billing_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
@@ -99,11 +86,9 @@ def start_billing_stream(spark: SparkSession, source: str, root: str, checkpoint
     contributions = contributions or {}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch, batch_id, root, validate=validate)
-        if contributions:
-            touched = _touched(batch)
-            for name, fn in contributions.items():
-                refresh_contributions(batch.sparkSession, root, touched, name, fn)
+        added = apply_batch(batch, batch_id, root, validate=validate)
+        for name, fn in contributions.items():
+            write_contribution(added, batch_id, root, name, fn)
 
     writer = (read_billing_stream(spark, source, max_files_per_trigger).writeStream
               .foreachBatch(on_batch).option("checkpointLocation", checkpoint))

@@ -120,3 +120,12 @@ def test_streaming_daily_spend_equals_batch(spark):
     streamed = aggregates.daily_spend_rollup(read_contributions(spark, f"{folder}/table", "daily"))
     lines = current_lines(early.unionByName(final), coverage.SPEND_COLUMNS)
     assert_same_rows(spark_rows(streamed), spark_rows(coverage.daily_sp_spend(lines, start)))
+
+
+def test_streamed_jobs_equal_batch_jobs_on_sample_tables(spark, sf001):
+    from costlens import jobs
+    pairs = [(jobs.streaming_daily_sp_spend, jobs.daily_sp_spend),
+             (jobs.streaming_sp_utilization_daily, jobs.sp_utilization_daily),
+             (jobs.billing_stream_ingest, jobs.billing_ingest)]
+    for streamed, batch in pairs:
+        assert_same_rows(spark_rows(streamed(spark, sf001)), spark_rows(batch(spark, sf001)))
