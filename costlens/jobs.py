@@ -412,11 +412,19 @@ def recommendation_vs_actual(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, i
 # ---------------------------------------------------------------- saved responses
 
 def _sp_details(inp: Inputs) -> DataFrame:
-    return responses.sp_recommendation_details(inp.table("sp_recommendation_responses"))
+    """Parsed Savings Plan recommendation details, kept in memory per
+    snapshot of the saved pages (one row per recommended purchase)."""
+    pages = inp.table("sp_recommendation_responses")
+    return inp._resolved("sp_details", pages,
+                         lambda: responses.sp_recommendation_details(pages).cache())
 
 
 def _ri_details(inp: Inputs) -> DataFrame:
-    return responses.ri_recommendation_details(inp.table("ri_recommendation_responses"))
+    """Parsed reserved-instance recommendation details, kept in memory per
+    snapshot of the saved pages."""
+    pages = inp.table("ri_recommendation_responses")
+    return inp._resolved("ri_details", pages,
+                         lambda: responses.ri_recommendation_details(pages).cache())
 
 
 def sp_recommendation_details(spark, data_dir, inputs=None):

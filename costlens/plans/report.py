@@ -14,20 +14,23 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costlens.sources.sql import NULL_TOKEN
+
 
 def report_location(root: str, window_start: dt.date, as_of: dt.date) -> str:
     return f"{root.rstrip('/')}/commitment-report_{window_start.isoformat()}_{as_of.isoformat()}"
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """CSV with a header; timestamps in ISO form so they read back typed."""
-    (df.write.mode("overwrite").option("header", True)
+    """CSV with a header; NULL spelled as the NULL token so it stays apart
+    from ''; timestamps in ISO form so they read back typed."""
+    (df.write.mode("overwrite").option("header", True).option("nullValue", NULL_TOKEN)
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
 
 
 def read_table(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a published table back with the schema it was written with."""
-    return (spark.read.schema(like.schema).option("header", True)
+    return (spark.read.schema(like.schema).option("header", True).option("nullValue", NULL_TOKEN)
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
 
 
