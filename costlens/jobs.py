@@ -352,6 +352,13 @@ def sp_utilization_by_plan(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, inp
     return utilization.sp_utilization_by_plan(inp.current(utilization.UTILIZATION_COLUMNS), start, end)
 
 
+def unused_commitment_cost(spark, data_dir, inputs=None):
+    """Cost of Savings Plan and reservation commitment left unused, per
+    owning account and month."""
+    inp = _inputs(spark, data_dir, inputs)
+    return utilization.unused_commitment_cost(inp.current(utilization.UNUSED_COLUMNS))
+
+
 # ---------------------------------------------------------------- recommendations
 
 def recommend_compute_sp(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, discount_pct=25,

@@ -21,6 +21,9 @@ UTILIZATION_COLUMNS = [
     "savings_plan_savings_plan_a_r_n",
 ]
 
+UNUSED_COLUMNS = UTILIZATION_COLUMNS + [
+    "reservation_reservation_a_r_n", "line_item_usage_amount", "line_item_unblended_cost"]
+
 
 def _fee_lines(lines: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return usage_start_in(lines, start, end).filter(F.col("line_item_line_item_type") == SP_FEE)
@@ -58,3 +61,44 @@ def sp_utilization_by_plan(lines: DataFrame, start: dt.date, end: dt.date) -> Da
                   F.countDistinct(F.date_trunc("hour", "line_item_usage_start_date")).alias("fee_hours"),
                   *_measures()))
     return _finish(rolled, ["arn", "account_id", "fee_hours"])
+
+
+def unused_commitment_cost(lines: DataFrame) -> DataFrame:
+    """Cost of commitment left unused, per owning account, month of usage
+    start and purchase option, over the whole history.
+
+    Savings Plans: the hourly fee lines carry the commitment and the part
+    usage consumed, so unused = commitment - used.  Reservations: the fee
+    lines carry purchased hours and their cost; hours used are the
+    discounted-usage hours of the same ARN and month, and the unused share
+    of the fee cost is (purchased - used) / purchased, never below zero.
+    The used side is reduced to (ARN, month) sums before meeting the fees.
+    """
+    kind = F.col("line_item_line_item_type")
+    month = F.trunc(F.to_date("line_item_usage_start_date"), "month")
+    owner = F.col("line_item_usage_account_id")
+    sp = (lines.filter((kind == SP_FEE) & owner.isNotNull())
+          .groupBy(owner.alias("account_id"), month.alias("month"))
+          .agg(F.sum("savings_plan_total_commitment_to_date").alias("committed_cost"),
+               F.sum("savings_plan_used_commitment").alias("used_cost"))
+          .withColumn("purchase_option", F.lit("SavingsPlan")))
+    arn = F.col("reservation_reservation_a_r_n")
+    reserved = lines.filter(is_set(arn)).withColumn("month", month)
+    fees = (reserved.filter((kind == "RIFee") & owner.isNotNull())
+            .groupBy(arn.alias("arn"), "month", owner.alias("account_id"))
+            .agg(F.sum("line_item_usage_amount").alias("_purchased"),
+                 F.sum("line_item_unblended_cost").alias("_fee")))
+    used = (reserved.filter(kind == "DiscountedUsage").groupBy(arn.alias("arn"), "month")
+            .agg(F.sum("line_item_usage_amount").alias("_used")))
+    per_arn = fees.join(used, ["arn", "month"], "left").withColumn(
+        "_unused_share",
+        F.when(F.col("_purchased") > 0,
+               F.greatest(F.col("_purchased") - F.coalesce("_used", F.lit(0.0)), F.lit(0.0))
+               / F.col("_purchased")).otherwise(F.lit(0.0)))
+    ri = (per_arn.groupBy("account_id", "month")
+          .agg(F.sum("_fee").alias("committed_cost"),
+               F.sum(F.col("_fee") * (F.lit(1.0) - F.col("_unused_share"))).alias("used_cost"))
+          .withColumn("purchase_option", F.lit("Reserved")))
+    both = sp.unionByName(ri)
+    return both.select("account_id", "month", "purchase_option", "committed_cost", "used_cost",
+                       (F.col("committed_cost") - F.col("used_cost")).alias("unused_cost"))
