@@ -51,6 +51,15 @@ def billing_quarantine(current: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
+# Largest number of compared deliveries turned into literal scan predicates.
+INLINE_DELIVERIES = 10000
+
+
+def _delivery_token() -> Column:
+    return F.concat_ws("|", F.col(DELIVERY_KEY[0]), F.col(DELIVERY_KEY[1]).cast("string"),
+                       F.col("assembly_id"))
+
+
 def _delivery_rank(deliveries: DataFrame) -> DataFrame:
     """Rank the deliveries of each payer and period, newest first.
 
@@ -104,9 +113,11 @@ def delivery_restatement_diff(billing: DataFrame) -> DataFrame:
     cost, and the cost of both deliveries.
 
     Deliveries are ranked per (payer, period) on a tiny per-delivery
-    aggregate; the two compared deliveries of every period (at most two per
-    payer and month, a bounded list) tag the billing rows in one scan, and a
-    single aggregation per line identity compares them.
+    aggregate.  The two compared deliveries of every period (two per payer
+    and month, checked against ``INLINE_DELIVERIES``) become literal
+    predicates that select and tag their rows inside the scan; beyond the
+    limit a shuffle join does it.  A single aggregation per line identity
+    then compares the two sides.
     """
     deliveries = billing.groupBy(*DELIVERY_KEY, "assembly_id").agg(
         F.max("delivered_at").alias("delivered_at"))
@@ -115,10 +126,21 @@ def delivery_restatement_diff(billing: DataFrame) -> DataFrame:
         F.max(F.when(F.col("_rank") == 1, F.col("assembly_id"))).alias("new_assembly_id"),
         F.max(F.when(F.col("_rank") == 2, F.col("assembly_id"))).alias("old_assembly_id")).filter(
         F.col("old_assembly_id").isNotNull())
-    sides = ranked.select(*DELIVERY_KEY, "assembly_id", (F.col("_rank") == 1).alias("_is_new"))
     line = ["identity_line_item_id", "identity_time_interval"]
-    rows = billing.select(*DELIVERY_KEY, "assembly_id", *line, "line_item_unblended_cost").join(
-        F.broadcast(sides), DELIVERY_KEY + ["assembly_id"], "inner")
+    rows = billing.select(*DELIVERY_KEY, "assembly_id", *line, "line_item_unblended_cost")
+    compared = ranked.select("assembly_id", "_rank", _delivery_token().alias("_token")).limit(
+        INLINE_DELIVERIES + 1).collect()
+    if len(compared) <= INLINE_DELIVERIES:
+        # One or two deliveries per payer and month: an assembly_id IN list
+        # pushed into the scan selects their rows, a token list tags sides.
+        assemblies = sorted({r["assembly_id"] for r in compared})
+        tokens = sorted({r["_token"] for r in compared})
+        newest = sorted({r["_token"] for r in compared if r["_rank"] == 1})
+        rows = (rows.filter(F.col("assembly_id").isin(assemblies) & _delivery_token().isin(tokens))
+                .withColumn("_is_new", _delivery_token().isin(newest)))
+    else:
+        sides = ranked.select(*DELIVERY_KEY, "assembly_id", (F.col("_rank") == 1).alias("_is_new"))
+        rows = rows.join(sides, DELIVERY_KEY + ["assembly_id"], "inner")
     cost = F.col("line_item_unblended_cost")
     is_new = F.col("_is_new")
     per_line = rows.groupBy(*DELIVERY_KEY, *line).agg(
