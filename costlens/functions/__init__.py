@@ -8,6 +8,7 @@ from costlens.functions.columns import (
     parse_iso_utc,
     ratio_pct,
     round_half_away,
+    split_spend,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "parse_iso_utc",
     "ratio_pct",
     "round_half_away",
+    "split_spend",
 ]

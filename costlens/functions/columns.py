@@ -43,6 +43,14 @@ def coverage_pct(covered: Column | str, od: Column | str) -> Column:
             .otherwise(round_half_away(F.lit(100.0) * covered / total)))
 
 
+def split_spend(total: Column | str, covered: Column | str) -> tuple[Column, Column]:
+    """(covered, on-demand) of one day's spend: covered spend that is NULL
+    or nets negative counts as 0, and on-demand is the rest of the total."""
+    covered, total = col_(covered), col_(total)
+    clamped = F.when(covered > 0, covered).otherwise(F.lit(0.0))
+    return clamped, total - clamped
+
+
 def ratio_pct(part: Column | str, whole: Column | str) -> Column:
     """100 * part / whole as a double, NULL when whole is 0 or NULL."""
     part, whole = col_(part), col_(whole)

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.functions.columns import coverage_pct, ratio_pct, round_half_away
+from costlens.functions.columns import coverage_pct, ratio_pct, round_half_away, split_spend
 from costlens.operators.filters import SP_COVERED, USAGE, sp_eligible, trailing_window
 from costlens.operators.ordering import with_position
 
@@ -54,9 +54,8 @@ def daily_spend(eligible: DataFrame, keys: list[str] | None = None) -> DataFrame
     daily = named.groupBy(*keys, "day").agg(
         F.sum(F.when(F.col("_covered"), F.col("_cost"))).alias("covered_spend"),
         F.sum("_cost").alias("eligible_spend"))
-    clamped = F.when(F.col("covered_spend") > 0, F.col("covered_spend")).otherwise(F.lit(0.0))
-    return (daily.withColumn("covered_clamped", clamped)
-            .withColumn("od_spend", F.col("eligible_spend") - F.col("covered_clamped")))
+    clamped, od = split_spend("eligible_spend", "covered_spend")
+    return daily.select("*", clamped.alias("covered_clamped"), od.alias("od_spend"))
 
 
 def align_daily_spend(covered: DataFrame, total: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.functions.columns import ratio_pct
+from costlens.functions.columns import ratio_pct, split_spend
 from costlens.operators.coverage import eligible_spend_lines
 from costlens.operators.filters import SP_COVERED, SP_FEE, usage_start_in
 
@@ -38,10 +38,9 @@ def daily_spend_rollup(contributions: DataFrame) -> DataFrame:
     """daily_sp_spend from current contributions."""
     daily = contributions.groupBy("account_id", "service", "day").agg(
         F.sum("covered_spend").alias("covered_spend"), F.sum("eligible_spend").alias("eligible_spend"))
-    clamped = F.when(F.col("covered_spend") > 0, F.col("covered_spend")).otherwise(F.lit(0.0))
+    clamped, od = split_spend("eligible_spend", "covered_spend")
     return daily.select("account_id", "service", "day", "covered_spend", "eligible_spend",
-                        clamped.alias("covered_clamped"),
-                        (F.col("eligible_spend") - clamped).alias("od_spend"))
+                        clamped.alias("covered_clamped"), od.alias("od_spend"))
 
 
 def utilization_contribution(start: dt.date, end: dt.date):
