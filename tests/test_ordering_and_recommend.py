@@ -98,3 +98,21 @@ def test_reserved_quantity_and_break_even(spark):
     assert abs(r.break_even_months - 12 * 0.6 / u) < 1e-9
     rate = (60 * 9.6) / (40 * 48 + 20 * 24)
     assert abs(r.monthly_savings - 730 * rate * 2 * (u - 0.6)) < 1e-9
+
+
+def test_provider_equivalent_combines_hourly_recommendations(spark, sf001):
+    from costlens import jobs
+    combined = jobs.provider_equivalent_recommendations(spark, sf001)
+    inputs = jobs.Inputs(spark, sf001)
+    lines = inputs.current(recommend.RECOMMEND_COLUMNS)
+    compute = recommend.recommend_compute_sp(lines, AS_OF, 60, 25, bucket_hours=1).collect()
+    family = recommend.recommend_family_sp(lines, AS_OF, 60, 35, bucket_hours=1).collect()
+    ri = recommend.recommend_ri(lines, AS_OF, 60, 40, bucket_hours=1).collect()
+    got = combined.groupBy("recommendation_type").count().collect()
+    counts = {r["recommendation_type"]: r["count"] for r in got}
+    assert counts.get("COMPUTE_SP", 0) == len(compute)
+    assert counts.get("EC2_INSTANCE_SP", 0) == len(family)
+    assert counts.get("RESERVED_INSTANCES", 0) == len(ri)
+    by_account = {r.account_id: r.hourly_commitment for r in compute}
+    for r in combined.filter("recommendation_type = 'COMPUTE_SP'").collect():
+        assert abs(r.hourly_commitment - by_account[r.account_id]) < 1e-12
