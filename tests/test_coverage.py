@@ -87,3 +87,26 @@ def test_by_service_sums_to_account_totals(spark):
     total = coverage.sp_coverage(df, AS_OF, START).collect()[0]
     assert sum(r.covered_spend for r in per_service) == total.covered_spend
     assert sum(r.od_spend for r in per_service) == total.od_spend
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from costlens import jobs
+    from tests.frames import assert_same_rows, spark_rows
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append((spark_rows(jobs.sp_coverage(spark, sf001)),
+                            spark_rows(jobs.sheet_sp_purchased(spark, sf001))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert_same_rows(results[0][0], results[1][0])
+    assert_same_rows(results[0][1], results[1][1])
+
+
+def test_covered_plus_on_demand_equals_eligible_spend(spark, sf001):
+    from costlens import jobs
+    daily = jobs.daily_sp_spend(spark, sf001)
+    bad = daily.filter(F.abs(F.col("covered_clamped") + F.col("od_spend") - F.col("eligible_spend")) > 1e-9)
+    assert bad.count() == 0
