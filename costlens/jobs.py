@@ -126,11 +126,19 @@ def billing_current_view(spark, data_dir, inputs=None):
     return current_view(inp.billing, inp.selector)
 
 
-def billing_quarantine(spark, data_dir, inputs=None):
-    """Current lines failing validation, with the first rule broken."""
+def _side_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet side table and return it read back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def billing_quarantine(spark, data_dir, side_table=None, inputs=None):
+    """Current lines failing validation, with the first rule broken,
+    written to a side table (a new folder under the work root by default)."""
     inp = _inputs(spark, data_dir, inputs)
-    return quality.billing_quarantine(
+    rejected = quality.billing_quarantine(
         inp.current(quality.QUARANTINE_COLUMNS + quality.VALIDATION_COLUMNS))
+    return _side_table(rejected, side_table or run_folder(spark, "billing-quarantine"))
 
 
 def billing_quality_report(spark, data_dir, inputs=None):
@@ -465,10 +473,11 @@ RESPONSE_TABLES = ["sp_utilization_responses", "sp_recommendation_responses",
                    "ri_recommendation_responses", "savings_plan_responses"]
 
 
-def response_quarantine(spark, data_dir, inputs=None):
-    """Unusable saved responses with the reason."""
+def response_quarantine(spark, data_dir, side_table=None, inputs=None):
+    """Unusable saved responses with the reason, written to a side table."""
     inp = _inputs(spark, data_dir, inputs)
-    return responses.response_quarantine({t: inp.table(t) for t in RESPONSE_TABLES})
+    rejected = responses.response_quarantine({t: inp.table(t) for t in RESPONSE_TABLES})
+    return _side_table(rejected, side_table or run_folder(spark, "response-quarantine"))
 
 
 def sp_hourly_commitment(spark, data_dir, as_of=AS_OF, inputs=None):
