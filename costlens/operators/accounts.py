@@ -29,7 +29,7 @@ class AccountFilter:
         if self.ids is not None:
             return df.filter(F.col(column).isin(self.ids))
         ids = self.accounts.select(F.col("account_id").alias(column))
-        return df.join(ids, column, "left_semi")
+        return df.join(ids, column, "left_semi").select(*df.columns)
 
 
 def account_filter(ids: DataFrame, accounts: DataFrame | None = None,

@@ -49,7 +49,7 @@ class CurrentSelector:
         if self.predicate is not None:
             return df.filter(self.predicate)
         keys = self.newest.select(*DELIVERY_KEY, "assembly_id")
-        return df.join(keys, DELIVERY_KEY + ["assembly_id"], "left_semi")
+        return df.join(keys, DELIVERY_KEY + ["assembly_id"], "left_semi").select(*df.columns)
 
 
 def _delivery_token() -> "F.Column":
