@@ -1,5 +1,7 @@
 """Account list parsing and saved-response readers."""
 
+# Account ids, names, deliveries and API documents in this file are made up for the tests.
+
 import json
 
 from costlens.operators.documents import hourly_commitment, last_detail

@@ -1,6 +1,8 @@
 """Billing ingest and the billing stream: replacement, repeats, quarantine,
 idempotent re-runs and restarts."""
 
+# Account ids, names, deliveries and API documents in this file are made up for the tests.
+
 import datetime as dt
 import os
 import tempfile

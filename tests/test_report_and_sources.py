@@ -1,5 +1,7 @@
 """Report publishing, CSV round trips, SQL over billing and raw account files."""
 
+# Account ids, names, deliveries and API documents in this file are made up for the tests.
+
 import datetime as dt
 import os
 import tempfile
