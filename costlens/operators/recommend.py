@@ -72,7 +72,7 @@ def hourly_sp_eligible_spend(lines: DataFrame, window_start: dt.date, as_of: dt.
     usage = _eligible_usage(lines, window_start, as_of)
     return usage.groupBy(
         F.col("line_item_usage_account_id").alias("account_id"),
-        F.date_trunc("hour", "line_item_usage_start_date").alias("hour"),
+        F.date_trunc("hour", "line_item_usage_start_date").cast("timestamp_ntz").alias("hour"),
     ).agg(F.sum("pricing_public_on_demand_cost").alias("spend"), F.count(F.lit(1)).alias("lines"))
 
 
