@@ -28,7 +28,7 @@ from costlens.plans.report import write_report
 from costlens.session import run_folder
 from costlens.sources import accounts as account_list
 from costlens.sources import responses
-from costlens.sources.tables import read_input
+from costlens.sources.tables import LINE_KEY, read_input
 from costlens.streaming import aggregates
 from costlens.streaming.billing import read_contributions, run_to_completion, start_billing_stream
 
@@ -64,9 +64,14 @@ class Inputs:
     inputs.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, billing_table: str | None = None):
+        """``billing_table`` names a table root maintained by
+        :func:`mirror_current_lines` (or the billing stream without
+        validation); billing queries then read its current rows directly,
+        with partition pruning and without the de-duplication shuffle."""
         self.spark = spark
         self.data_dir = data_dir
+        self.billing_table = billing_table
 
     def _resolved(self, kind: str, df: DataFrame, build):
         key = (self.spark.sparkContext.applicationId, kind, _snapshot(df))
@@ -79,6 +84,8 @@ class Inputs:
 
     @cached_property
     def billing(self) -> DataFrame:
+        if self.billing_table:
+            return ingest.read_current_table(self.spark, self.billing_table)
         return self.table("billing_lines")
 
     @cached_property
@@ -86,6 +93,10 @@ class Inputs:
         return self._resolved("deliveries", self.billing, lambda: current_selector(self.billing))
 
     def current(self, columns: list[str] | None = None) -> DataFrame:
+        if self.billing_table:
+            return self.billing if columns is None else self.billing.select(
+                *dict.fromkeys(LINE_KEY + ["bill_payer_account_id", "bill_billing_period_start_date"]
+                               + list(columns)))
         return current_lines(self.billing, columns, self.selector)
 
     @cached_property
@@ -163,6 +174,16 @@ def billing_ingest(spark, data_dir, table_root=None):
     return ingest.billing_ingest(spark, f"{data_dir.rstrip('/')}/billing_lines.parquet", root)
 
 
+def mirror_current_lines(spark, data_dir, table_root):
+    """Maintain a table of the current lines exactly as delivered (no
+    validation) under ``table_root``; pass it as ``Inputs(...,
+    billing_table=table_root)`` so billing queries skip re-resolving
+    deliveries and de-duplicating on every run."""
+    batch = read_input(spark, data_dir, "billing_lines")
+    ingest.apply_batch(batch, 0, table_root, validate=False)
+    return ingest.read_current_table(spark, table_root)
+
+
 def billing_stream_ingest(spark, data_dir, table_root=None, checkpoint=None):
     """Maintain the billing table from a stream of billing files."""
     root = table_root or run_folder(spark, "billing-stream")

@@ -188,13 +188,30 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, validate: bool = Tru
 
 def read_current_table(spark: SparkSession, root: str) -> DataFrame:
     """The maintained billing table: the newest delivery's rows per payer
-    and billing period, with the original billing columns."""
+    and billing period, with the original billing columns.
+
+    Rows are distinct by construction, so no de-duplication is needed.  The
+    applied deliveries (one per payer and month, checked against
+    ``MAX_DECISIONS``) become literal predicates on the partition columns
+    and the assembly id, so the scan prunes partitions and skips row groups
+    of any superseded rows; beyond the limit a semi-join is used.
+    """
     lines = _read(spark, root, "lines")
     applied = applied_deliveries(spark, root)
     if lines is None or applied is None:
         return spark.createDataFrame([], BILLING_SCHEMA)
     keep = applied.select(*DELIVERY_COLUMNS)
-    return lines.join(keep, DELIVERY_COLUMNS, "left_semi").select(*BILLING_COLUMNS).distinct()
+    rows = keep.limit(MAX_DECISIONS + 1).collect()
+    if len(rows) > MAX_DECISIONS:
+        return lines.join(keep, DELIVERY_COLUMNS, "left_semi").select(*BILLING_COLUMNS)
+    periods = sorted({r["billing_period"] for r in rows})
+    payers = sorted({r["payer_id"] for r in rows})
+    token = F.concat_ws("|", F.col("billing_period").cast("string"), "payer_id", "assembly_id")
+    wanted = sorted({f"{r['billing_period']}|{r['payer_id']}|{r['assembly_id']}" for r in rows})
+    return (lines.filter(F.col("billing_period").isin(periods) & F.col("payer_id").isin(payers)
+                         & F.col("assembly_id").isin(sorted({r["assembly_id"] for r in rows}))
+                         & token.isin(wanted))
+            .select(*BILLING_COLUMNS))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -131,3 +131,20 @@ def test_streamed_jobs_equal_batch_jobs_on_sample_tables(spark, sf001):
              (jobs.billing_stream_ingest, jobs.billing_ingest)]
     for streamed, batch in pairs:
         assert_same_rows(spark_rows(streamed(spark, sf001)), spark_rows(batch(spark, sf001)))
+
+
+def test_queries_over_mirrored_current_lines_equal_raw_billing(spark, odd):
+    from costlens import jobs
+    root = tempfile.mkdtemp(prefix="run-")
+    jobs.mirror_current_lines(spark, odd, root)
+    mirrored = jobs.Inputs(spark, odd, billing_table=root)
+    raw = jobs.Inputs(spark, odd)
+    for name in ["billing_current_view", "sp_coverage", "commitment_inventory", "ri_coverage",
+                 "billing_quarantine", "recommend_compute_sp", "sp_utilization_daily"]:
+        if name == "billing_quarantine":
+            a = jobs.billing_quarantine(spark, odd, side_table=root + "/q1", inputs=mirrored)
+            b = jobs.billing_quarantine(spark, odd, side_table=root + "/q2", inputs=raw)
+        else:
+            a = getattr(jobs, name)(spark, odd, inputs=mirrored)
+            b = getattr(jobs, name)(spark, odd, inputs=raw)
+        assert_same_rows(spark_rows(a), spark_rows(b))
