@@ -60,14 +60,20 @@ def unlisted_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     return rows.join(accounts.select("account_id"), "account_id", "left_anti")
 
 
-def extend_accounts(accounts: DataFrame, discovered: list[tuple[str, DataFrame]]) -> DataFrame:
+ROSTER_ORDER = ["_rank", "_ordinal", "_seen", "account_id"]
+
+
+def extend_accounts(accounts: DataFrame, discovered: list[tuple[str, DataFrame]],
+                    positioned: bool = True) -> DataFrame:
     """Order-preserving union of listed and discovered accounts.
 
     ``discovered`` holds (source name, frame) pairs; each frame has
     ``account_id`` and an orderable first-seen key ``seen`` (the same type
     for every source).  Listed accounts come first in list order, then
     accounts of each source not seen before, in first-seen order.  Returns
-    position, account_id, account_name, source.
+    position, account_id, account_name, source; with ``positioned=False``
+    the order keys ``ROSTER_ORDER`` come instead of the position, for callers
+    that fold the roster order into a longer ordering.
     """
     parts = []
     seen_type = None
@@ -87,5 +93,7 @@ def extend_accounts(accounts: DataFrame, discovered: list[tuple[str, DataFrame]]
     best = union.groupBy("account_id").agg(
         F.min(F.struct("_rank", "_ordinal", "_seen", "account_name", "source")).alias("b"))
     flat = best.select("account_id", "b._rank", "b._ordinal", "b._seen", "b.account_name", "b.source")
-    order = [F.col("_rank").asc(), F.col("_ordinal").asc(), F.col("_seen").asc(), F.col("account_id").asc()]
+    if not positioned:
+        return flat
+    order = [F.col(c).asc() for c in ROSTER_ORDER]
     return with_position(flat, order).select("position", "account_id", "account_name", "source")

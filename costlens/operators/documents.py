@@ -53,7 +53,7 @@ def last_detail(details: DataFrame, keys: list[str], values: list[str]) -> DataF
 
 
 def recommendation_roster(accounts: DataFrame, sp_details: DataFrame,
-                          types: list[str]) -> DataFrame:
+                          types: list[str], positioned: bool = True) -> DataFrame:
     """Listed accounts, then accounts first seen in the Savings Plan details
     of each recommendation type in ``types``, in first-seen order."""
     with_account = sp_details.filter(F.col("account_id").isNotNull())
@@ -61,4 +61,4 @@ def recommendation_roster(accounts: DataFrame, sp_details: DataFrame,
         (t.lower(), with_account.filter(F.col("recommendation_type") == t)
          .select("account_id", F.struct(*DOCUMENT_ORDER).alias("seen")))
         for t in types]
-    return extend_accounts(accounts, discovered)
+    return extend_accounts(accounts, discovered, positioned)

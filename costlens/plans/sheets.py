@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.operators.accounts import name_listed
+from costlens.operators.accounts import ROSTER_ORDER, name_listed
 from costlens.operators.documents import last_detail, recommendation_roster
 from costlens.operators.ordering import with_position
 from costlens.operators.reserved import top_region
@@ -123,13 +123,14 @@ def family_sp_sheet(accounts: DataFrame, sp_details: DataFrame) -> DataFrame:
     family = sp_details.filter((F.col("recommendation_type") == EC2_INSTANCE_SP)
                                & F.col("account_id").isNotNull()
                                & F.col("instance_family").isNotNull())
-    roster = recommendation_roster(accounts, sp_details, [COMPUTE_SP, EC2_INSTANCE_SP])
+    roster = recommendation_roster(accounts, sp_details, [COMPUTE_SP, EC2_INSTANCE_SP],
+                                   positioned=False)
     recs = last_detail(family, ["account_id", "instance_family"],
                        ["hourly_commitment", "savings_amount", "savings_pct"])
-    rows = recs.join(roster.select("account_id", F.col("position").alias("_roster"),
-                                   "account_name"), "account_id", "left")
-    first = F.col("_first")
-    ordered = with_position(rows, [F.col("_roster").asc(), first.asc(), F.col("instance_family").asc()])
+    rows = recs.join(roster, "account_id", "left")
+    order = [F.col(c).asc() for c in ROSTER_ORDER] + [F.col("_first").asc(),
+                                                       F.col("instance_family").asc()]
+    ordered = with_position(rows, order)
     return ordered.select(
         "position", "account_id", "account_name", "instance_family",
         F.col("hourly_commitment").alias("recommended_hourly_commitment"),
