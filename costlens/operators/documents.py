@@ -34,6 +34,7 @@ def hourly_commitment(accounts: DataFrame, totals: DataFrame, days: list[dt.date
 
 
 def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
+    """First days of the months from ``first``'s month to ``last``."""
     out, d = [], first.replace(day=1)
     while d <= last:
         out.append(d)
@@ -43,8 +44,9 @@ def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
 
 def last_detail(details: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Per key, the values of the last detail in document order, plus the
-    document position of the key's first detail (``first_seen``).  NULL
-    values of that last detail stay NULL."""
+    document-order key of the key's first detail (``_first``).  NULL
+    values of that last detail stay NULL.  Both are struct ``max``/``min``
+    aggregates, so no window gathers a key's details."""
     order = [F.col(c) for c in DOCUMENT_ORDER]
     last = F.max(F.struct(*order, *[F.col(v) for v in values])).alias("_last")
     first = F.min(F.struct(*order)).alias("_first")
