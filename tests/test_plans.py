@@ -43,3 +43,15 @@ def test_no_python_udf_or_cross_product(spark, sf001, name):
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",
                    "BroadcastNestedLoopJoin"):
         assert marker not in plan, marker
+
+
+@pytest.mark.parametrize("name", ["sp_coverage", "ri_coverage", "recommend_compute_sp",
+                                  "billing_quality_report", "commitment_fee_monthly"])
+def test_aggregations_combine_per_task_before_shuffling(spark, sf001, name):
+    """A hot account or a large group of copies is reduced inside each task
+    before any shuffle, so no single task receives a third of the rows."""
+    plan = executed_plan(getattr(jobs, name)(spark, sf001))
+    assert "partial_" in plan or "HashAggregate(keys=" in plan
+    for stage in plan.split("Exchange hashpartitioning")[1:]:
+        head = stage.split("\n", 3)
+        assert any("Aggregate" in line for line in head[1:3]), head[:3]
