@@ -66,12 +66,14 @@ def parse_iso_utc(c: Column | str) -> Column:
     """Parse ISO-8601 text (``Z`` or ``+hh:mm`` offsets) to a UTC wall-clock
     ``timestamp_ntz``; '' and unparseable text give NULL.
 
-    The zone-aware parse converts offsets to an instant; casting to
-    ``timestamp_ntz`` renders it in the session zone, which is UTC.
+    The zone-aware parse turns the text into an instant; rendering it as a
+    wall-clock time and converting from the session zone to UTC gives the
+    same result whatever the session zone is (text without a zone is read
+    in the session zone).
     """
     c = col_(c)
     parsed = F.when(F.trim(c) != "", c).try_cast("timestamp")
-    return parsed.cast("timestamp_ntz")
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), parsed.cast("timestamp_ntz"))
 
 
 def contains_any(c: Column | str, needles: list[str]) -> Column:

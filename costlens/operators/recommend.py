@@ -44,9 +44,11 @@ def rank_of_level(n: int, discount_pct: float) -> int:
 
 
 def _bucket_index(window_start: dt.date, bucket_hours: int) -> Column:
-    seconds = (F.unix_micros(F.col("line_item_usage_start_date").cast("timestamp"))
-               - F.unix_micros(midnight(window_start).cast("timestamp"))) / 1_000_000
-    return F.floor(seconds / (3600 * bucket_hours)).cast("int")
+    """Bucket of a line's usage start: whole hours since the window start
+    (wall-clock arithmetic, independent of the session zone) over the
+    bucket width."""
+    hours = F.timestamp_diff("HOUR", midnight(window_start), F.col("line_item_usage_start_date"))
+    return F.floor(hours / bucket_hours).cast("int")
 
 
 def _filled(values: Column, n: int) -> Column:

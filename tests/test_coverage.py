@@ -110,3 +110,20 @@ def test_covered_plus_on_demand_equals_eligible_spend(spark, sf001):
     daily = jobs.daily_sp_spend(spark, sf001)
     bad = daily.filter(F.abs(F.col("covered_clamped") + F.col("od_spend") - F.col("eligible_spend")) > 1e-9)
     assert bad.count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from costlens import jobs
+    from tests.frames import assert_same_rows, spark_rows
+    names = ["commitment_inventory", "recommend_compute_sp", "hourly_sp_eligible_spend",
+             "ri_instance_hours", "savings_plan_listing", "commitment_expiry_schedule"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = {}
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results[zone] = {n: spark_rows(getattr(jobs, n)(spark, sf001)) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for n in names:
+        assert_same_rows(results["America/New_York"][n], results["UTC"][n])
