@@ -127,3 +127,20 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", before)
     for n in names:
         assert_same_rows(results["America/New_York"][n], results["UTC"][n])
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, sf001):
+    from costlens import jobs
+    from tests.frames import assert_same_rows, spark_rows
+    names = ["sp_coverage", "commitment_inventory", "recommend_ri", "sp_recommendation_details",
+             "account_list_load", "response_quarantine", "ri_utilization_by_subscription"]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    results = {}
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            results[ansi] = {n: spark_rows(getattr(jobs, n)(spark, sf001)) for n in names}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    for n in names:
+        assert_same_rows(results["false"][n], results["true"][n])
