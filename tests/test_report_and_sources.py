@@ -75,3 +75,12 @@ def test_active_commitments_filter(spark):
     inv = spark.createDataFrame(rows, "purchase_option string, billing_period timestamp_ntz, end_time timestamp_ntz")
     out = active_commitments(inv, dt.date(2024, 6, 25), "SavingsPlan", dt.date(2023, 10, 1))
     assert out.count() == 1
+
+
+def test_every_report_table_has_a_display_layout(spark, sf001):
+    tables = jobs.report_tables(spark, sf001)
+    for name, df in tables.items():
+        shown = report_layout(df, name)
+        assert shown.columns[0] == "#"
+        assert len(shown.columns) == len(df.columns)
+        assert shown.count() == df.count()
