@@ -81,10 +81,19 @@ DELIVERIES_SCHEMA = T.StructType([
 SCHEMAS = {"lines": LINES_SCHEMA, "quarantine": QUARANTINE_SCHEMA, "deliveries": DELIVERIES_SCHEMA}
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system Spark uses for it."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def _read(spark: SparkSession, root: str, part: str) -> DataFrame | None:
     """Read one part of the table root with its declared schema (partition
-    values stay text-typed as declared: payer ids keep leading zeros)."""
+    values stay text-typed as declared: payer ids keep leading zeros);
+    None while the part does not exist yet."""
     path = f"{root}/{part}"
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.schema(SCHEMAS[part]).option("basePath", path).parquet(path)
     except AnalysisException:

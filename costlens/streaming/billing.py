@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from costlens.plans.ingest import DELIVERY_COLUMNS, apply_batch, applied_deliveries
+from costlens.plans.ingest import DELIVERY_COLUMNS, apply_batch, applied_deliveries, path_exists
 from costlens.sources.tables import BILLING_SCHEMA
 
 Contribution = Callable[[DataFrame], DataFrame]
@@ -64,6 +64,8 @@ def write_contribution(added: DataFrame, batch_id: int, root: str, name: str,
 def read_contributions(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """Contributions of each period's newest delivery, over all batches."""
     path = f"{root}/{name}"
+    if not path_exists(spark, path):
+        return None
     try:
         parts = spark.read.parquet(path)
     except AnalysisException:
