@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costlens.llm import mixing, quality, tokens
+from costlens.llm import decontaminate as benchmark_search
+from costlens.llm import boilerplate, language, licenses, mixing, quality, tokens, toxicity
 from costlens.llm.tables import read_table
 
 
@@ -32,3 +33,29 @@ def encode_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return tokens.encode_tokens(read_table(spark, folder, "documents"), tokenizer)
+
+
+def decontaminate(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and benchmark items that each document shares with the benchmark."""
+    return benchmark_search.find_contamination(read_table(spark, folder, "documents"),
+                                               read_table(spark, folder, "benchmark"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels."""
+    return toxicity.score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def identify_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones outside the held-out part."""
+    return language.identify_language(read_table(spark, folder, "documents"))
+
+
+def remove_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the lines that stand on ten sources or more."""
+    return boilerplate.remove_boilerplate(read_table(spark, folder, "documents"))
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Known licence texts and notices in the documents."""
+    return licenses.find_licenses(read_table(spark, folder, "documents"))
