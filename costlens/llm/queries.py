@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens.llm import decontaminate as benchmark_search
-from costlens.llm import boilerplate, language, licenses, mixing, quality, tokens, toxicity
+from costlens.llm import boilerplate, language, licenses, mixing, ngram_join as ngrams, quality, repeats, tokens, toxicity
 from costlens.llm.tables import read_table
 
 
@@ -59,3 +59,13 @@ def remove_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Known licence texts and notices in the documents."""
     return licenses.find_licenses(read_table(spark, folder, "documents"))
+
+
+def ngram_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share nine tenths of their three-word sequences."""
+    return ngrams.similar_documents(read_table(spark, folder, "documents"))
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the 50-byte strings that an earlier document has."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents"))
