@@ -291,10 +291,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     Returns one row per input row: ``doc_id, n_bytes, n_removed, n_spans,
     kept_sha256``, all about the UTF-8 bytes of ``text``.  ``n_spans`` counts
     the maximal removed runs.  NULL text is empty.  Rows without an id are
-    neither changed nor compared.  An id stands for one text: repeated rows
+    neither changed nor compared.  Ids are bigint.  An id stands for one text: repeated rows
     are treated alike and not against each other.  Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+    docs = docs.select("doc_id", "text")
     known = docs.filter("doc_id IS NOT NULL")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     places = max(1, -(-size // TEXT_PER_PLACE))
