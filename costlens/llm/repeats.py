@@ -36,7 +36,7 @@ GRAM = 20
 #: Suffixes of one run at most, so that a long stretch of one byte is cut into equal runs.
 LONGEST_RUN = 64
 #: Bytes of text for each place where runs meet.
-TEXT_PER_PLACE = 16 << 20
+TEXT_PER_PLACE = 4 << 20
 #: Kinds of packets: to be compared with others, and already settled.
 OPEN, SETTLED = 0, 1
 
