@@ -62,6 +62,10 @@ def hourly_from_daily(daily_total: Column | str) -> Column:
     return F.floor(col_(daily_total) / 24 * 100 + 0.5) / 100
 
 
+# Dates, and date-times with an optional zone, as ISO-8601 writes them.
+ISO_8601 = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+
+
 def parse_iso_utc(c: Column | str) -> Column:
     """Parse ISO-8601 text (``Z`` or ``+hh:mm`` offsets) to a UTC wall-clock
     ``timestamp_ntz``; '' and unparseable text give NULL.
@@ -72,7 +76,7 @@ def parse_iso_utc(c: Column | str) -> Column:
     in the session zone).
     """
     c = col_(c)
-    parsed = F.when(F.trim(c) != "", c).try_cast("timestamp")
+    parsed = F.when(F.trim(c).rlike(ISO_8601), F.trim(c)).try_cast("timestamp")
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), parsed.cast("timestamp_ntz"))
 
 

@@ -9,7 +9,6 @@ billed since 2023-10-01; every job accepts other values as keywords.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ from costlens.operators.documents import hourly_commitment, last_detail, month_s
 from costlens.operators.filters import RI_SERVICE_PATTERNS, days_before
 from costlens.plans import ingest, sheets
 from costlens.plans.report import write_report
-from costlens.session import run_folder
+from costlens.session import run_folder, work_root
 from costlens.sources import accounts as account_list
 from costlens.sources import responses
 from costlens.sources.tables import LINE_KEY, read_input
@@ -37,31 +36,12 @@ LOOKBACK_DAYS = 60
 SINCE = dt.date(2023, 10, 1)
 
 
-# Resolved lookups (newest deliveries, listed account ids) per input
-# snapshot, so a session running many queries over unchanged inputs resolves
-# them once.  A snapshot is the set of input files with their sizes and
-# modification times; a new or rewritten file changes it.
-_RESOLVED: dict[tuple, object] = {}
-
-
-def _snapshot(df: DataFrame) -> tuple:
-    files = []
-    for f in sorted(df.inputFiles()):
-        local = f[len("file:"):] if f.startswith("file:") else None
-        if local is not None and os.path.exists(local):
-            st = os.stat(local)
-            files.append((f, st.st_size, st.st_mtime_ns))
-        else:
-            files.append((f, None, None))
-    return tuple(files)
-
-
 class Inputs:
     """Lazily read inputs of one data folder, shared by the jobs of a run.
 
-    The newest-delivery selector and the listed-account filter are resolved
-    once per input snapshot and reused by every query built from the same
-    inputs.
+    The newest-delivery selector, the account list and the parsed
+    recommendation pages are resolved once per ``Inputs`` and reused by every
+    query built from it.  Nothing outlives it, so new inputs are always read.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, billing_table: str | None = None):
@@ -73,12 +53,6 @@ class Inputs:
         self.data_dir = data_dir
         self.billing_table = billing_table
 
-    def _resolved(self, kind: str, df: DataFrame, build):
-        key = (self.spark.sparkContext.applicationId, kind, _snapshot(df))
-        if key not in _RESOLVED:
-            _RESOLVED[key] = build()
-        return _RESOLVED[key]
-
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
@@ -90,7 +64,7 @@ class Inputs:
 
     @cached_property
     def selector(self) -> CurrentSelector:
-        return self._resolved("deliveries", self.billing, lambda: current_selector(self.billing))
+        return current_selector(self.billing)
 
     def current(self, columns: list[str] | None = None) -> DataFrame:
         if self.billing_table:
@@ -105,16 +79,23 @@ class Inputs:
 
     @cached_property
     def accounts(self) -> DataFrame:
-        """Listed accounts: one parse per account-list snapshot, kept in
-        memory (a few hundred rows) for every query of the session."""
-        return self._resolved("account_table", self.account_lines,
-                              lambda: account_list.load_accounts(self.account_lines).cache())
+        """Listed accounts, parsed and numbered once."""
+        return account_list.load_accounts(self.account_lines)
 
     @cached_property
     def listed(self) -> AccountFilter:
         ids = account_list.parse_lines(self.account_lines).select("account_id").distinct()
-        resolved = self._resolved("accounts", self.account_lines, lambda: account_filter(ids))
-        return AccountFilter(self.accounts, resolved.ids)
+        return AccountFilter(ids, account_filter(ids).ids)
+
+    @cached_property
+    def sp_details(self) -> DataFrame:
+        """Savings Plan recommendation details, one row per recommended purchase."""
+        return responses.sp_recommendation_details(self.table("sp_recommendation_responses"))
+
+    @cached_property
+    def ri_details(self) -> DataFrame:
+        """Reserved-instance recommendation details."""
+        return responses.ri_recommendation_details(self.table("ri_recommendation_responses"))
 
 
 def window_start(as_of: dt.date, days: int) -> dt.date:
@@ -179,8 +160,7 @@ def mirror_current_lines(spark, data_dir, table_root):
     validation) under ``table_root``; pass it as ``Inputs(...,
     billing_table=table_root)`` so billing queries skip re-resolving
     deliveries and de-duplicating on every run."""
-    batch = read_input(spark, data_dir, "billing_lines")
-    ingest.apply_batch(batch, 0, table_root, validate=False)
+    ingest.load_deliveries(read_input(spark, data_dir, "billing_lines"), table_root, validate=False)
     return ingest.read_current_table(spark, table_root)
 
 
@@ -434,7 +414,7 @@ def recommendation_vs_actual(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, i
     """Saved Compute SP recommendation against the one computed from billing."""
     inp = _inputs(spark, data_dir, inputs)
     saved = last_detail(
-        _sp_details(inp).filter((F.col("recommendation_type") == sheets.COMPUTE_SP)
+        inp.sp_details.filter((F.col("recommendation_type") == sheets.COMPUTE_SP)
                                 & F.col("account_id").isNotNull()),
         ["account_id"], ["hourly_commitment"]).select(
         "account_id", F.col("hourly_commitment").alias("saved_commitment"))
@@ -447,30 +427,14 @@ def recommendation_vs_actual(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, i
 
 # ---------------------------------------------------------------- saved responses
 
-def _sp_details(inp: Inputs) -> DataFrame:
-    """Parsed Savings Plan recommendation details, kept in memory per
-    snapshot of the saved pages (one row per recommended purchase)."""
-    pages = inp.table("sp_recommendation_responses")
-    return inp._resolved("sp_details", pages,
-                         lambda: responses.sp_recommendation_details(pages).cache())
-
-
-def _ri_details(inp: Inputs) -> DataFrame:
-    """Parsed reserved-instance recommendation details, kept in memory per
-    snapshot of the saved pages."""
-    pages = inp.table("ri_recommendation_responses")
-    return inp._resolved("ri_details", pages,
-                         lambda: responses.ri_recommendation_details(pages).cache())
-
-
 def sp_recommendation_details(spark, data_dir, inputs=None):
     """Saved Savings Plan recommendations, one row per detail."""
-    return _sp_details(_inputs(spark, data_dir, inputs))
+    return _inputs(spark, data_dir, inputs).sp_details
 
 
 def ri_recommendation_details(spark, data_dir, inputs=None):
     """Saved reserved-instance recommendations (first term), one row per detail."""
-    return _ri_details(_inputs(spark, data_dir, inputs)).drop("response_generated_at")
+    return _inputs(spark, data_dir, inputs).ri_details.drop("response_generated_at")
 
 
 def ri_recommendation_all_terms(spark, data_dir, inputs=None):
@@ -519,14 +483,14 @@ def report_account_roster(spark, data_dir, inputs=None):
     """Listed accounts, then accounts first found in SP recommendations."""
     from costlens.operators.documents import recommendation_roster
     inp = _inputs(spark, data_dir, inputs)
-    return recommendation_roster(inp.accounts, _sp_details(inp),
+    return recommendation_roster(inp.accounts, inp.sp_details,
                                  [sheets.COMPUTE_SP, sheets.EC2_INSTANCE_SP])
 
 
 def unlisted_recommendation_accounts(spark, data_dir, inputs=None):
     """Accounts in RI recommendations that the account list lacks."""
     inp = _inputs(spark, data_dir, inputs)
-    details = _ri_details(inp).filter(F.col("account_id").isNotNull())
+    details = inp.ri_details.filter(F.col("account_id").isNotNull())
     return (unlisted_accounts(details, inp.accounts)
             .groupBy("service", "account_id").agg(F.count(F.lit(1)).alias("detail_rows")))
 
@@ -537,25 +501,25 @@ def sheet_compute_sp(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, inputs=No
     """Report table compute-sp-recommendation."""
     inp = _inputs(spark, data_dir, inputs)
     return sheets.compute_sp_sheet(inp.accounts, sp_hourly_commitment(spark, data_dir, as_of, inp),
-                                   sp_coverage(spark, data_dir, as_of, days, inp), _sp_details(inp))
+                                   sp_coverage(spark, data_dir, as_of, days, inp), inp.sp_details)
 
 
 def sheet_family_sp(spark, data_dir, inputs=None):
     """Report table ec2_sp_recommendation."""
     inp = _inputs(spark, data_dir, inputs)
-    return sheets.family_sp_sheet(inp.accounts, _sp_details(inp))
+    return sheets.family_sp_sheet(inp.accounts, inp.sp_details)
 
 
 def sheet_elasticache_ri(spark, data_dir, inputs=None):
     """Report table elasticache-ri-recommendation."""
     inp = _inputs(spark, data_dir, inputs)
-    return sheets.elasticache_ri_sheet(inp.accounts, _ri_details(inp))
+    return sheets.elasticache_ri_sheet(inp.accounts, inp.ri_details)
 
 
 def sheet_rds_ri(spark, data_dir, inputs=None):
     """Report table rds-ri-recommendation."""
     inp = _inputs(spark, data_dir, inputs)
-    return sheets.rds_ri_sheet(inp.accounts, _ri_details(inp))
+    return sheets.rds_ri_sheet(inp.accounts, inp.ri_details)
 
 
 def sheet_elasticache_coverage(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, inputs=None):
@@ -599,8 +563,8 @@ def report_tables(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, since=SINCE,
 
 def _report_tables(inp: Inputs, as_of, days, ri_cov: DataFrame, inventory: DataFrame) -> dict:
     spark, data_dir = inp.spark, inp.data_dir
-    sp_det = _sp_details(inp)
-    ri_det = _ri_details(inp)
+    sp_det = inp.sp_details
+    ri_det = inp.ri_details
     hourly = sp_hourly_commitment(spark, data_dir, as_of, inp)
     cov = sp_coverage(spark, data_dir, as_of, days, inp)
     return {
@@ -618,7 +582,7 @@ def _report_tables(inp: Inputs, as_of, days, ri_cov: DataFrame, inventory: DataF
 def commitment_report(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, since=SINCE,
                       report_root=None):
     """Build and publish the eight-table report; returns rows per table."""
-    root = report_root or run_folder(spark, "reports")
+    root = report_root or f"{work_root(spark)}/reports"
     inp = Inputs(spark, data_dir)
     # The reserved coverage and the inventory feed two tables each: keep
     # these small aggregates in memory while the report is written.

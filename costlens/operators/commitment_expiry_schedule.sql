@@ -17,8 +17,9 @@ WITH deliveries AS (
            line_item_usage_account_id AS account_id
     FROM cur WHERE (savings_plan_savings_plan_a_r_n IS NOT NULL AND savings_plan_savings_plan_a_r_n <> '') OR (reservation_reservation_a_r_n IS NOT NULL AND reservation_reservation_a_r_n <> '')
 ), per_arn AS (
-    SELECT arn, min(purchase_option) AS purchase_option, min(account_id) AS account_id, max(end_time) AS end_time
-    FROM c WHERE end_time IS NOT NULL GROUP BY arn
+    SELECT arn, min(purchase_option) FILTER (WHERE end_time IS NOT NULL) AS purchase_option,
+           min(account_id) AS account_id, max(end_time) AS end_time
+    FROM c GROUP BY arn HAVING max(end_time) IS NOT NULL
 )
 SELECT arn, purchase_option, account_id, end_time,
        CAST(CAST(end_time AS DATE) - DATE '2024-06-25' AS BIGINT) AS days_left,

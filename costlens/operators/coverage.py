@@ -14,12 +14,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.columns import coverage_pct, ratio_pct, round_half_away, split_spend
 from costlens.operators.filters import SP_COVERED, USAGE, sp_eligible, trailing_window
-from costlens.operators.ordering import with_position
 
 SPEND_COLUMNS = [
     "bill_payer_account_id", "line_item_usage_account_id", "line_item_line_item_type",
@@ -138,6 +137,7 @@ def top_uncovered_accounts(coverage: DataFrame, accounts: DataFrame, limit: int
     """
     top = (coverage.orderBy(F.col("od_spend").desc_nulls_last(), F.col("account_id").asc())
            .limit(limit))
-    ranked = with_position(top, [F.col("od_spend").desc_nulls_last(), F.col("account_id").asc()])
+    in_order = Window.orderBy(F.col("od_spend").desc_nulls_last(), F.col("account_id").asc())
+    ranked = top.withColumn("position", F.row_number().over(in_order).cast("bigint"))
     return ranked.join(accounts.select("account_id", "account_name"), "account_id", "left").select(
         "position", "account_id", "account_name", "od_spend", "covered_spend", "coverage_pct")

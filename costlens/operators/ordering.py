@@ -2,18 +2,19 @@
 
 A global ``row_number()`` with no ``PARTITION BY`` moves every row into one
 task.  ``with_position`` numbers rows in a total order without that: rows
-are range-partitioned on the order keys and sorted inside each range;
-``monotonically_increasing_id`` then encodes (range, rank within range) in
-one value, and each row is shifted by the row counts of the ranges before
-it.  Only one small row per range (at most the number of ranges) is
-broadcast, and the range exchange is shared by both uses.
+are range-partitioned on the order keys, sorted inside each range and
+written to the shared work folder with their range and place in it.  Every
+later step reads that one split, so the row counts of the ranges before a
+row, added to its place, give its position.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from costlens.session import stored
+
 # monotonically_increasing_id puts the partition index above bit 33.
 _RANGE_SHIFT = 33
 
@@ -27,22 +28,15 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     """
     if partitions is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-              .withColumn("_id", F.monotonically_increasing_id()))
-    numbered = ranged.select(
-        "*", F.shiftright("_id", _RANGE_SHIFT).alias("_range"),
-        (F.col("_id") - F.shiftleft(F.shiftright("_id", _RANGE_SHIFT), _RANGE_SHIFT)).alias("_local"))
-    sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    # One row holding every range's size (bounded by the number of ranges),
-    # turned into per-range offsets by a prefix sum over that array.
-    ranges = sizes.agg(F.sort_array(F.collect_list(F.struct("_range", "_n"))).alias("_sizes"))
-    prefix = F.transform(
-        "_sizes",
-        lambda x, i: F.struct(
-            x["_range"].alias("_range"),
-            F.aggregate(F.slice("_sizes", 1, i), F.lit(0).cast("bigint"),
-                        lambda acc, y: acc + y["_n"]).alias("_offset")))
-    offsets = ranges.select(F.explode(prefix).alias("_o")).select("_o._range", "_o._offset")
+    ranged = stored(df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+                    .withColumn("_id", F.monotonically_increasing_id()), "positions")
+    numbered = ranged.withColumns({
+        "_range": F.shiftright("_id", _RANGE_SHIFT),
+        "_local": F.col("_id").bitwiseAND(F.lit((1 << _RANGE_SHIFT) - 1))})
+    # one row per range, at most as many as partitions
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (numbered.join(F.broadcast(offsets), "_range")
             .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
             .drop("_id", "_range", "_local", "_offset"))

@@ -36,26 +36,20 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from costlens.operators.quality import QUARANTINE_COLUMNS, rejection_reason
+from costlens.session import stored
 from costlens.sources.tables import BILLING_COLUMNS, BILLING_SCHEMA, LINE_KEY
 
 PARTITION_COLUMNS = ["billing_period", "payer_id"]
 DELIVERY_COLUMNS = ["billing_period", "payer_id", "assembly_id"]
 
-# Largest number of (payer, billing period) decisions a batch may carry to
-# the Spark driver; a billing export has one per payer and month.
-MAX_DECISIONS = 100000
-
-# Files written per table partition by one batch.  Rows are spread over this
-# many writer tasks per (billing period, payer) by a hash of the line key, so
-# a payer-month holding a large share of all rows is written in parallel and
-# the partition still gets a bounded number of files.
-FILES_PER_PARTITION = 16
+# Rows of one written file at most.  Spark sizes the writer tasks of a table partition by its
+# data, so a payer-month of any size is written by as many tasks as it needs.
+ROWS_PER_FILE = 5_000_000
 
 
 def _spread(df: DataFrame, partitions: list[str]) -> DataFrame:
-    """Cluster rows by table partition, split each into hash slices."""
-    slice_ = F.pmod(F.xxhash64(*LINE_KEY), F.lit(FILES_PER_PARTITION))
-    return df.repartition(*[F.col(c) for c in partitions], slice_)
+    """Cluster rows by table partition; large partitions are split over tasks."""
+    return df.hint("rebalance", *partitions)
 
 
 def _with_partitions(df: DataFrame) -> DataFrame:
@@ -102,7 +96,7 @@ def _read(spark: SparkSession, root: str, part: str) -> DataFrame | None:
 
 def _write_overwrite(df: DataFrame, path: str, partitions: list[str]) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(path))
+     .option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*partitions).parquet(path))
 
 
 def _newest(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -151,39 +145,33 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, validate: bool = Tru
         decisions = newest_in_batch.join(prior, PARTITION_COLUMNS, "left").withColumn(
             "_mode", F.when(F.col("_prior").isNull() | (mine > F.col("_prior")), "replace")
             .when(mine == F.col("_prior"), "extend")).drop("_prior")
-    plan = decisions.filter(F.col("_mode").isNotNull()).limit(MAX_DECISIONS + 1).collect()
-    if len(plan) > MAX_DECISIONS:
-        raise ValueError("too many (payer, billing period) pairs in one batch")
-
-    winners = spark.createDataFrame(
-        [(r["billing_period"], r["payer_id"], r["assembly_id"], r["_mode"]) for r in plan],
-        "billing_period date, payer_id string, assembly_id string, _mode string")
-    chosen = rows.join(F.broadcast(winners), DELIVERY_COLUMNS, "inner")
+    # one row per payer and billing period, fixed before anything of this batch is written
+    winners = stored(decisions.filter(F.col("_mode").isNotNull()).select(*DELIVERY_COLUMNS, "_mode"),
+                     "ingest-decisions")
+    chosen = rows.join(winners, DELIVERY_COLUMNS, "inner")
     valid = (chosen.filter(F.col("_reason").isNull())
              .select(*BILLING_COLUMNS, *PARTITION_COLUMNS, "_mode").distinct()
              .withColumn("_batch_id", F.lit(batch_id).cast("bigint")))
     lines_path = f"{root}/lines"
-
     replace = valid.filter(F.col("_mode") == "replace").drop("_mode")
-    extend = valid.filter(F.col("_mode") == "extend").drop("_mode")
-    this_batch = None
-    existing = _read(spark, root, "lines")
-    if existing is not None:
-        keys = existing.select(*PARTITION_COLUMNS, *LINE_KEY, "_batch_id").join(
-            F.broadcast(winners.filter(F.col("_mode") == "extend").drop("_mode")),
-            DELIVERY_COLUMNS, "left_semi")
-        earlier = keys.filter(F.col("_batch_id") < batch_id).drop("_batch_id")
-        this_batch = keys.filter(F.col("_batch_id") == batch_id).drop("_batch_id")
-        extend = extend.join(earlier, PARTITION_COLUMNS + LINE_KEY, "left_anti")
-    added = replace.unionByName(extend)
-
-    if any(r["_mode"] == "replace" for r in plan):
-        _write_overwrite(_spread(replace, PARTITION_COLUMNS), lines_path, PARTITION_COLUMNS)
-    if any(r["_mode"] == "extend" for r in plan):
-        missing = extend if this_batch is None else extend.join(
-            this_batch, PARTITION_COLUMNS + LINE_KEY, "left_anti")
-        (_spread(missing, PARTITION_COLUMNS).write.mode("append")
-         .partitionBy(*PARTITION_COLUMNS).parquet(lines_path))
+
+    def extension(again: bool) -> DataFrame:
+        """Rows that extend periods; without those that this batch has written before unless ``again``."""
+        new = valid.filter(F.col("_mode") == "extend").drop("_mode")
+        existing = _read(spark, root, "lines")
+        if existing is None:
+            return new
+        held = existing.select(*PARTITION_COLUMNS, *LINE_KEY, "_batch_id").join(
+            winners.filter(F.col("_mode") == "extend").drop("_mode"), DELIVERY_COLUMNS, "left_semi")
+        if again:
+            held = held.filter(F.col("_batch_id") < batch_id)
+        return new.join(held.drop("_batch_id"), PARTITION_COLUMNS + LINE_KEY, "left_anti")
+
+    # Extensions read the table, so they go first: replacing removes files.
+    (_spread(extension(again=False), PARTITION_COLUMNS).write.mode("append")
+     .option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*PARTITION_COLUMNS).parquet(lines_path))
+    _write_overwrite(_spread(replace, PARTITION_COLUMNS), lines_path, PARTITION_COLUMNS)
+    added = replace.unionByName(extension(again=True))
 
     quarantined = (chosen.filter(F.col("_reason").isNotNull())
                    .select(*QUARANTINE_COLUMNS, F.col("_reason").alias("reason"),
@@ -200,27 +188,15 @@ def read_current_table(spark: SparkSession, root: str) -> DataFrame:
     and billing period, with the original billing columns.
 
     Rows are distinct by construction, so no de-duplication is needed.  The
-    applied deliveries (one per payer and month, checked against
-    ``MAX_DECISIONS``) become literal predicates on the partition columns
-    and the assembly id, so the scan prunes partitions and skips row groups
-    of any superseded rows; beyond the limit a semi-join is used.
+    applied deliveries (one per payer and month) are joined on the partition
+    columns, so Spark prunes partitions of superseded rows at run time.
     """
     lines = _read(spark, root, "lines")
     applied = applied_deliveries(spark, root)
     if lines is None or applied is None:
         return spark.createDataFrame([], BILLING_SCHEMA)
     keep = applied.select(*DELIVERY_COLUMNS)
-    rows = keep.limit(MAX_DECISIONS + 1).collect()
-    if len(rows) > MAX_DECISIONS:
-        return lines.join(keep, DELIVERY_COLUMNS, "left_semi").select(*BILLING_COLUMNS)
-    periods = sorted({r["billing_period"] for r in rows})
-    payers = sorted({r["payer_id"] for r in rows})
-    token = F.concat_ws("|", F.col("billing_period").cast("string"), "payer_id", "assembly_id")
-    wanted = sorted({f"{r['billing_period']}|{r['payer_id']}|{r['assembly_id']}" for r in rows})
-    return (lines.filter(F.col("billing_period").isin(periods) & F.col("payer_id").isin(payers)
-                         & F.col("assembly_id").isin(sorted({r["assembly_id"] for r in rows}))
-                         & token.isin(wanted))
-            .select(*BILLING_COLUMNS))
+    return lines.join(keep, DELIVERY_COLUMNS, "left_semi").select(*BILLING_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -270,14 +246,37 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
         F.col("unblended_cost").cast("double").alias("unblended_cost"))
 
 
+def load_deliveries(batch: DataFrame, root: str, validate: bool = True) -> None:
+    """Apply one load of whole deliveries to the table under ``root``.
+
+    Each load gets the next batch id, so it sees all earlier ones.  Deliveries
+    that the table has already seen in full are left out: loading the same
+    files again changes nothing.  A load that broke off is repeated under the
+    same id, as its deliveries are recorded last.
+    """
+    spark = batch.sparkSession
+    seen = _read(spark, root, "deliveries")
+    batch_id = 0
+    if seen is not None:
+        batch_id = (seen.agg(F.max("_batch_id")).first()[0] or 0) + 1
+        known = seen.groupBy(*DELIVERY_COLUMNS).agg(F.sum("rows_in").alias("_rows"))
+        counts = _with_partitions(batch).groupBy(*DELIVERY_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
+        fresh = stored(counts.join(known, [*DELIVERY_COLUMNS, "_rows"], "left_anti").select(*DELIVERY_COLUMNS),
+                       "ingest-fresh")
+        if fresh.isEmpty():
+            return
+        batch = _with_partitions(batch).join(fresh, DELIVERY_COLUMNS, "left_semi").select(*batch.columns)
+    apply_batch(batch, batch_id, root, validate=validate)
+
+
 def billing_ingest(spark: SparkSession, source_path: str, root: str) -> DataFrame:
     """Load delivered billing files (Parquet, explicit schema) into the
     billing table under ``root`` and return the load summary.
 
-    The whole input is applied as one batch: each period gets its newest
-    delivery, superseded and repeated rows are dropped, invalid rows are
-    quarantined, and re-running on the same input rewrites the same rows.
+    Each period gets its newest delivery over all loads so far, superseded
+    and repeated rows are dropped, invalid rows are quarantined, and loading
+    the same input again changes nothing.
     """
     batch = spark.read.schema(BILLING_SCHEMA).parquet(source_path)
-    apply_batch(batch, 0, root, validate=True)
+    load_deliveries(batch, root, validate=True)
     return ingest_summary(spark, root)

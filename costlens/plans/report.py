@@ -1,7 +1,7 @@
 """Publishing the report: eight tables under one dated location.
 
-Each table is written as CSV with a header (one folder per table) and read
-back with its own schema to count what landed.  The location name carries
+Each table is written as Parquet (one folder per table) and read back with
+its own schema to count what landed.  The location name carries
 the window start and as-of dates; publishing again for the same dates
 replaces the earlier report.
 """
@@ -14,24 +14,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.sources.sql import NULL_TOKEN
-
 
 def report_location(root: str, window_start: dt.date, as_of: dt.date) -> str:
     return f"{root.rstrip('/')}/commitment-report_{window_start.isoformat()}_{as_of.isoformat()}"
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """CSV with a header; NULL spelled as the NULL token so it stays apart
-    from ''; timestamps in ISO form so they read back typed."""
-    (df.write.mode("overwrite").option("header", True).option("nullValue", NULL_TOKEN)
-     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
+    """Parquet keeps names, types, NULLs and every character of a text."""
+    df.write.mode("overwrite").parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a published table back with the schema it was written with."""
-    return (spark.read.schema(like.schema).option("header", True).option("nullValue", NULL_TOKEN)
-            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
+    return spark.read.schema(like.schema).parquet(path)
 
 
 def write_report(spark: SparkSession, tables: dict[str, DataFrame], root: str,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every costlens session relies on: UTC wall-clock times, adaptive
 # execution (runtime broadcast of small join sides, partition coalescing and
@@ -46,11 +46,14 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for tables a job writes and for checkpoints.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage
-    every executor can reach.  Only when it is unset (local runs and tests)
-    a fresh local folder is created and registered as the checkpoint dir.
+    every executor can reach; without it an error says so.  Only a local
+    session, whose tasks all run on this machine, gets a fresh local folder,
+    which is registered as its checkpoint dir.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the Spark driver and all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="costlens-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
@@ -59,3 +62,10 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder under :func:`work_root` for one job run."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under :func:`work_root` and read it back."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -201,7 +201,7 @@ def response_quarantine(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         body = F.col("body")
         reason = (F.when(body.isNull(), "null_body")
-                  .when(F.json_object_keys(body).isNull(), "bad_json")
+                  .when(F.json_object_keys(body).isNull() | ~body.rlike(r"\}\s*$"), "bad_json")
                   .when(_missing_path(name), "missing_path"))
         part = df.select(F.lit(name).alias("source_table"), "response_id",
                          reason.alias("reason")).filter(F.col("reason").isNotNull())

@@ -101,8 +101,8 @@ def start_billing_stream(spark: SparkSession, source: str, root: str, checkpoint
     return writer.start()
 
 
-def run_to_completion(query, timeout_seconds: int = 3600) -> None:
-    """Wait for an available-now stream to finish; surface its failure."""
-    query.awaitTermination(timeout_seconds)
+def run_to_completion(query) -> None:
+    """Wait for an available-now stream to finish, however long it takes; surface its failure."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
