@@ -25,7 +25,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Keep the document with the smallest id of each group linked by a similarity of 0.8 on five-word sequences."""
     groups = ngram_join.similar_documents(docs, n=5, percent=80)
     others = groups.filter("component_id != doc_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(others, docs["doc_id"] == F.col("_id"), "left_anti")
+    return docs.join(others, docs["doc_id"] == others["_id"], "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

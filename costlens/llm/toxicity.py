@@ -41,8 +41,9 @@ MIN_CONTEXTS = 5
 #: Lower bound, in standard errors and log-odds, that a learned term must pass.
 CERTAINTY, MIN_LOG_ODDS = 2.0, 1.5
 
-#: Letters of other scripts that look like Latin ones, and digits and signs used in their place.
-LOOK_ALIKES = dict(zip("аеорсухіјѕԁһԛԝкмтвнαεορτυνικ013457@$", "aeopcyxijsdhqwkmtbhaeoptuvikoleastas"))
+#: Letters of other scripts that look like Latin ones, and digits and signs used in their place.  As 1 may
+#: stand for i or l, these three are one letter, in texts and in the lexicon alike.
+LOOK_ALIKES = dict(zip("аеорсухіјѕԁһԛԝкмтвнαεορτυνικ013457@$l", "aeopcyxijsdhqwkmtbhaeoptuvikoieastasi"))
 
 
 def _folding() -> dict[int, str]:
