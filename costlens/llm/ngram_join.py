@@ -272,7 +272,8 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     # every set meets each block of its family once: (family, lower block, higher block) is one comparison
     block = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
     meets = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    links = (docs.join(members, "doc_id").select("digest", "family", "blocks", "text")
+    # members grow with the corpus, so they are never sent to every task
+    links = (docs.join(members.hint("merge"), "doc_id").select("digest", "family", "blocks", "text")
              .mapInArrow(_sets_of(n), "digest bigint, family bigint, blocks int, grams binary")
              .withColumn("_own", block).withColumn("_other", meets)
              .select(F.xxhash64("family", F.least("_own", "_other"), F.greatest("_own", "_other")).alias("task"),
