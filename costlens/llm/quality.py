@@ -147,6 +147,7 @@ def good_documents(docs: DataFrame, labels: DataFrame, max_rejection: float = 0.
     """The rows of ``docs`` that :func:`quality_rules` keeps, with their columns."""
     row = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_doc"), docs["doc_id"], docs["text"],
                       docs["lang"])
-    measured = with_measures(row)
+    # stored, as a filter on the verdict would otherwise repeat every expression behind it
+    measured = stored(with_measures(row).drop("text"), "quality-documents")
     cutoffs = _cutoffs(measured, labels, max_rejection, confidence)
     return _judged(measured, cutoffs).filter("kept").select("_doc.*")

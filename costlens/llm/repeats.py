@@ -37,6 +37,9 @@ GRAM = 20
 LONGEST_RUN = 64
 #: Bytes of text for each place where runs meet.
 TEXT_PER_PLACE = 4 << 20
+#: Bits of a hash that are compared at first.  Two hashes that agree on them by chance only send
+#: a few runs more to be compared in full.
+KEY_BITS = np.uint64((1 << 48) - 1)
 #: Kinds of packets: to be compared with others, and already settled.
 OPEN, SETTLED = 0, 1
 
@@ -103,7 +106,7 @@ def _send_keys(length: int, places: int):
     """Hashes of each document's runs, to the place of the hash."""
     def run(batches):
         for batch in batches:
-            found = [(doc, key) for doc, _, _, _, key, _, _ in _runs_of(batch, length)]
+            found = [(doc, key & KEY_BITS) for doc, _, _, _, key, _, _ in _runs_of(batch, length)]
             if not found:
                 continue
             doc, key = (np.concatenate(c) for c in zip(*found))
@@ -121,7 +124,8 @@ def _send_keys(length: int, places: int):
             ask = ~several | new
             back = np.argsort(doc[ask], kind="stable")  # ids in order compress to almost nothing
             doc, key, several = doc[ask][back], key[ask][back], several[ask][back]
-            yield packets((key % np.uint64(places)).astype(np.int64), OPEN, [doc, key, several])
+            yield packets((key % np.uint64(places)).astype(np.int64), OPEN,
+                          [doc, key.astype(np.uint32), (key >> np.uint64(32)).astype(np.uint16), several])
     return run
 
 
@@ -135,10 +139,11 @@ def _repeated_keys(places: int):
                     (doc, key), _ = opened((kind, raw), [np.int64, np.uint64])
                     yield packets(np.full(len(doc), place), SETTLED, [doc, key])
                 else:
-                    asked.append(opened((kind, raw), [np.int64, np.uint64, np.bool_])[0])
+                    asked.append(opened((kind, raw), [np.int64, np.uint32, np.uint16, np.bool_])[0])
             if not asked:
                 continue
-            doc, key, settled = (np.concatenate(c) for c in zip(*asked))
+            doc, low, high, settled = (np.concatenate(c) for c in zip(*asked))
+            key = (high.astype(np.uint64) << np.uint64(32)) | low
             order, new = _firsts(doc, key)
             size = np.diff(np.append(np.flatnonzero(new), len(new)))
             own = order[(np.repeat(size, size) > 1) & ~settled[order]]
@@ -173,7 +178,7 @@ def _send_runs(length: int, places: int):
                 at += len(offsets) - 1
                 asked = joined(np.repeat(np.arange(len(own)), [len(k) for k in own]).astype(np.uint64),
                                np.concatenate(own))
-                hit = np.isin(joined(text.astype(np.uint64), key), asked)
+                hit = np.isin(joined(text.astype(np.uint64), key & KEY_BITS), asked)
                 doc, text, start, n, key = doc[hit], text[hit], start[hit], n[hit], key[hit]
                 same = joined(span_hashes(data, start, start + n + length - 1), key)
                 rows.append((doc, start - offsets[text], n, key, same))
