@@ -18,6 +18,8 @@ never all pairs, and components of links are the result.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -266,8 +268,13 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     families = components(shared, "ngram-families").withColumnsRenamed({"id": "digest", "component": "family"})
     members = (sized.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
                .join(families, "digest"))
-    blocks = members.groupBy("family").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_GRAMS)).cast("int").alias("blocks"))
+    # Similar sets have sizes of the same or of neighbouring classes, so a family is divided by size: each set
+    # joins the part of its own class and that of the next one.
+    size_class = F.floor(F.log("n") / (math.log(100 / percent) * 1.0001))
+    members = members.withColumn("family", F.explode(F.array(
+        F.xxhash64("family", size_class), F.xxhash64("family", size_class + 1))))
+    blocks = members.groupBy("family").agg(F.count(F.lit(1)).alias("_sets"), F.greatest(
+        F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_GRAMS)).cast("int").alias("blocks")).filter("_sets > 1")
     members = stored(members.join(blocks, "family").select("doc_id", "digest", "family", "blocks"), "ngram-members")
     # every set meets each block of its family once: (family, lower block, higher block) is one comparison
     block = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
