@@ -66,12 +66,12 @@ class Inputs:
     def selector(self) -> CurrentSelector:
         return current_selector(self.billing)
 
-    def current(self, columns: list[str] | None = None) -> DataFrame:
+    def current(self, columns: list[str] | None = None, repeats: bool = False) -> DataFrame:
         if self.billing_table:
             return self.billing if columns is None else self.billing.select(
                 *dict.fromkeys(LINE_KEY + ["bill_payer_account_id", "bill_billing_period_start_date"]
                                + list(columns)))
-        return current_lines(self.billing, columns, self.selector)
+        return current_lines(self.billing, columns, self.selector, repeats)
 
     @cached_property
     def account_lines(self) -> DataFrame:
@@ -230,7 +230,7 @@ def top_uncovered_accounts(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, inp
 def hourly_sp_eligible_spend(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, inputs=None):
     """Hourly on-demand eligible spend per account over the lookback."""
     inp = _inputs(spark, data_dir, inputs)
-    return recommend.hourly_sp_eligible_spend(inp.current(recommend.RECOMMEND_COLUMNS),
+    return recommend.hourly_sp_eligible_spend(inp.current(recommend.COMPUTE_COLUMNS),
                                               window_start(as_of, days), as_of)
 
 
@@ -295,14 +295,14 @@ def commitment_inventory(spark, data_dir, as_of=AS_OF, since=SINCE, inputs=None)
     """Active commitments of listed accounts with their terms."""
     inp = _inputs(spark, data_dir, inputs)
     return commitments.commitment_inventory(
-        inp.listed.keep(inp.current(commitments.INVENTORY_COLUMNS)), as_of, since)
+        inp.listed.keep(inp.current(commitments.INVENTORY_COLUMNS, repeats=True)), as_of, since)
 
 
 def commitment_expiry_schedule(spark, data_dir, as_of=AS_OF, inputs=None):
     """Every commitment with its end time, days left and expiry bucket."""
     inp = _inputs(spark, data_dir, inputs)
     return commitments.commitment_expiry_schedule(
-        inp.current(commitments.INVENTORY_COLUMNS), as_of)
+        inp.current(commitments.INVENTORY_COLUMNS, repeats=True), as_of)
 
 
 def commitment_fee_monthly(spark, data_dir, inputs=None):
@@ -374,7 +374,7 @@ def recommend_compute_sp(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, disco
                          bucket_hours=24, inputs=None):
     """Compute Savings Plan commitment to buy per account."""
     inp = _inputs(spark, data_dir, inputs)
-    return recommend.recommend_compute_sp(inp.current(recommend.RECOMMEND_COLUMNS), as_of, days,
+    return recommend.recommend_compute_sp(inp.current(recommend.COMPUTE_COLUMNS), as_of, days,
                                           discount_pct, bucket_hours)
 
 
@@ -382,7 +382,7 @@ def recommend_family_sp(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, discou
                         bucket_hours=24, inputs=None):
     """EC2 Instance Savings Plan commitment per account and family."""
     inp = _inputs(spark, data_dir, inputs)
-    return recommend.recommend_family_sp(inp.current(recommend.RECOMMEND_COLUMNS), as_of, days,
+    return recommend.recommend_family_sp(inp.current(recommend.FAMILY_COLUMNS), as_of, days,
                                          discount_pct, bucket_hours)
 
 
@@ -390,7 +390,7 @@ def recommend_ri(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, discount_pct=
                  bucket_hours=24, inputs=None):
     """Reserved instances to buy for RDS and ElastiCache."""
     inp = _inputs(spark, data_dir, inputs)
-    return recommend.recommend_ri(inp.current(recommend.RECOMMEND_COLUMNS), as_of, days,
+    return recommend.recommend_ri(inp.current(recommend.RI_COLUMNS), as_of, days,
                                   discount_pct, bucket_hours)
 
 
@@ -398,7 +398,7 @@ def approx_compute_sp_level(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, di
                             inputs=None):
     """Compute Savings Plan level on hourly buckets via an approximate quantile."""
     inp = _inputs(spark, data_dir, inputs)
-    return recommend.approx_compute_sp_level(inp.current(recommend.RECOMMEND_COLUMNS), as_of, days,
+    return recommend.approx_compute_sp_level(inp.current(recommend.COMPUTE_COLUMNS), as_of, days,
                                              discount_pct)
 
 

@@ -78,20 +78,22 @@ def current_selector(billing: DataFrame, inline_limit: int = INLINE_LIMIT) -> Cu
 
 
 def current_lines(billing: DataFrame, columns: list[str] | None = None,
-                  selector: CurrentSelector | None = None) -> DataFrame:
+                  selector: CurrentSelector | None = None, repeats: bool = False) -> DataFrame:
     """Distinct rows of the newest deliveries.
 
     With ``columns`` only those columns (plus the line key) are kept; rows
     equal on the line key are copies, so de-duplicating the projection gives
     exactly the projection of the distinct full rows while shuffling only
-    the needed columns.
+    the needed columns.  ``repeats`` leaves copies in and saves that shuffle,
+    for results that copies cannot change (sets, least and greatest values).
     """
     selector = selector or current_selector(billing)
     if columns is None:
         keep = BILLING_COLUMNS
     else:
         keep = list(dict.fromkeys(LINE_KEY + DELIVERY_KEY + list(columns)))
-    return selector.apply(billing.select(*keep)).distinct()
+    newest = selector.apply(billing.select(*keep))
+    return newest if repeats else newest.distinct()
 
 
 def billing_current_view(billing: DataFrame, selector: CurrentSelector | None = None) -> DataFrame:

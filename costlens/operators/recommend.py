@@ -21,17 +21,24 @@ from pyspark.sql import functions as F
 
 from costlens.functions.columns import ratio_pct
 from costlens.operators.filters import USAGE, midnight, od_instance_hour, sp_eligible, usage_start_in
+from costlens.operators.reserved import per_service
 
 HOURS_PER_MONTH = 730
 RI_SERVICES = {"RDS": "product_database_engine", "AmazonElastiCache": "product_cache_engine"}
 
-RECOMMEND_COLUMNS = [
+# What each kind of recommendation reads; short lists keep the shuffle of distinct lines small.
+COMPUTE_COLUMNS = [
     "line_item_line_item_type", "line_item_usage_account_id", "product_servicecode",
     "line_item_usage_type", "line_item_usage_start_date", "pricing_public_on_demand_cost",
+]
+FAMILY_COLUMNS = COMPUTE_COLUMNS + ["product_instance_type"]
+RI_COLUMNS = [
+    "line_item_line_item_type", "line_item_usage_account_id", "line_item_usage_start_date",
     "product_instance_type", "line_item_product_code", "line_item_line_item_description",
     "product_region", "product_database_engine", "product_cache_engine",
     "line_item_usage_amount", "line_item_unblended_cost", "line_item_normalization_factor",
 ]
+RECOMMEND_COLUMNS = list(dict.fromkeys(FAMILY_COLUMNS + RI_COLUMNS))
 
 
 def bucket_count(days: int, bucket_hours: int) -> int:
@@ -151,17 +158,12 @@ def recommend_ri(lines: DataFrame, as_of: dt.date, days: int = 60,
     base = usage_start_in(lines, window_start, as_of).filter(
         (F.col("line_item_line_item_type") == USAGE)
         & F.col("line_item_usage_account_id").isNotNull() & od_instance_hour())
-    parts = []
-    for pattern, engine_col in RI_SERVICES.items():
-        parts.append(base.filter(F.col("line_item_product_code").contains(pattern)).select(
-            F.lit(pattern).alias("service"),
-            F.col("line_item_usage_account_id").alias("account_id"),
-            F.col("product_region").alias("region"),
-            F.col("product_instance_type").alias("instance_type"),
-            F.col(engine_col).alias("engine"),
-            "line_item_usage_start_date", "line_item_usage_amount", "line_item_unblended_cost",
-            "line_item_normalization_factor"))
-    usage = parts[0].unionByName(parts[1])
+    engines = {p: F.struct(F.lit(p).alias("service"), F.col(c).alias("engine")) for p, c in RI_SERVICES.items()}
+    usage = per_service(base, engines, "_match").select(
+        "_match.service", F.col("line_item_usage_account_id").alias("account_id"),
+        F.col("product_region").alias("region"), F.col("product_instance_type").alias("instance_type"),
+        "_match.engine", "line_item_usage_start_date", "line_item_usage_amount", "line_item_unblended_cost",
+        "line_item_normalization_factor")
     keys = ["service", "account_id", "region", "instance_type", "engine"]
     buckets = usage.groupBy(*keys, _bucket_index(window_start, bucket_hours).alias("_b")).agg(
         (F.sum("line_item_usage_amount") / bucket_hours).alias("_x"),

@@ -9,8 +9,10 @@ cost sums every matched line; both are part of the report's definition.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.columns import coverage_pct, ratio_pct, round_half_away
@@ -32,13 +34,16 @@ DETAIL_KEYS = ["service", "month_label", "end_day", "region", "account_id", "ins
 def _service_lines(lines: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Matched lines tagged with the service pattern they match (a product
     code can match both patterns; it is then counted under each)."""
-    windowed = closed_window(lines, start, end).filter(ri_applied() | od_instance_hour())
-    parts = [windowed.filter(service_like(p)).withColumn("service", F.lit(p))
-             for p in RI_SERVICE_PATTERNS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return per_service(closed_window(lines, start, end).filter(ri_applied() | od_instance_hour()),
+                       {p: F.lit(p) for p in RI_SERVICE_PATTERNS}, "service")
+
+
+def per_service(lines: DataFrame, values: dict[str, Column], name: str) -> DataFrame:
+    """Each line once per service pattern that its product code matches, with
+    that pattern's value as ``name``; the lines are read once."""
+    matches = [service_like(p) for p in values]
+    found = F.array_compact(F.array(*[F.when(m, v) for m, v in zip(matches, values.values())]))
+    return lines.filter(reduce(or_, matches)).withColumn(name, F.explode(found))
 
 
 def _hour_measures() -> list:
@@ -128,25 +133,23 @@ def ri_utilization_monthly(lines: DataFrame, start: dt.date, end: dt.date,
     usage of the same ARN, per (service, owning account, month).
 
     ``owner_filter`` optionally restricts fee owners (listed accounts).
-    The used side is reduced to (ARN, month) sums before it meets the fee
-    side, so the join is between two aggregates.
+    One aggregation reduces the lines to (ARN, month, service, account); the
+    hours used under an ARN are then summed over those few rows.
     """
-    windowed = _reservation_lines(usage_start_in(lines, start, end)).withColumn(
-        "month", F.trunc(F.to_date("line_item_usage_start_date"), "month"))
-    fees = windowed.filter(F.col("line_item_line_item_type") == RI_FEE).select(
-        "arn", "month", F.col("line_item_product_code").alias("service"),
-        F.col("line_item_usage_account_id").alias("account_id"), "line_item_usage_amount")
+    kind, amount = F.col("line_item_line_item_type"), F.col("line_item_usage_amount")
+    rolled = (_reservation_lines(usage_start_in(lines, start, end)).filter(kind.isin(RI_FEE, RI_DISCOUNTED))
+              .groupBy("arn", F.trunc(F.to_date("line_item_usage_start_date"), "month").alias("month"),
+                       F.col("line_item_product_code").alias("service"),
+                       F.col("line_item_usage_account_id").alias("account_id"))
+              .agg(F.sum(F.when(kind == RI_FEE, amount)).alias("_purchased"),
+                   F.sum(F.when(kind == RI_DISCOUNTED, amount)).alias("_used"),
+                   F.max(kind == RI_FEE).alias("_owns")))
+    owners = rolled.withColumn("_used", F.sum("_used").over(Window.partitionBy("arn", "month"))).filter("_owns")
     if owner_filter is not None:
-        fees = owner_filter(fees)
-    purchased = fees.groupBy("service", "account_id", "month").agg(
-        F.sum("line_item_usage_amount").alias("purchased_hours"))
-    owners = fees.select("arn", "month", "service", "account_id").distinct()
-    used_by_arn = (windowed.filter(F.col("line_item_line_item_type") == RI_DISCOUNTED)
-                   .groupBy("arn", "month").agg(F.sum("line_item_usage_amount").alias("_used")))
-    used = (owners.join(used_by_arn, ["arn", "month"], "inner")
-            .groupBy("service", "account_id", "month").agg(F.sum("_used").alias("used_hours")))
-    out = purchased.join(used, ["service", "account_id", "month"], "left").fillna(
-        0.0, subset=["used_hours"])
+        owners = owner_filter(owners)
+    out = owners.groupBy("service", "account_id", "month").agg(
+        F.sum("_purchased").alias("purchased_hours"),
+        F.coalesce(F.sum("_used"), F.lit(0.0)).alias("used_hours"))
     return out.withColumn("utilization_pct", ratio_pct("used_hours", "purchased_hours")).select(
         "service", "account_id", "month", "purchased_hours", "used_hours", "utilization_pct")
 

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.columns import is_set, ratio_pct
-from costlens.operators.filters import SP_FEE, usage_start_in
+from costlens.operators.filters import RI_DISCOUNTED, RI_FEE, SP_FEE, usage_start_in
 
 UTILIZATION_COLUMNS = [
     "line_item_line_item_type", "line_item_usage_account_id", "line_item_usage_start_date",
@@ -72,33 +72,29 @@ def unused_commitment_cost(lines: DataFrame) -> DataFrame:
     lines carry purchased hours and their cost; hours used are the
     discounted-usage hours of the same ARN and month, and the unused share
     of the fee cost is (purchased - used) / purchased, never below zero.
-    The used side is reduced to (ARN, month) sums before meeting the fees.
+    One aggregation reduces the lines to (ARN, month, account) before used
+    hours meet the fees.
     """
-    kind = F.col("line_item_line_item_type")
-    month = F.trunc(F.to_date("line_item_usage_start_date"), "month")
-    owner = F.col("line_item_usage_account_id")
-    sp = (lines.filter((kind == SP_FEE) & owner.isNotNull())
-          .groupBy(owner.alias("account_id"), month.alias("month"))
-          .agg(F.sum("savings_plan_total_commitment_to_date").alias("committed_cost"),
-               F.sum("savings_plan_used_commitment").alias("used_cost"))
-          .withColumn("purchase_option", F.lit("SavingsPlan")))
-    arn = F.col("reservation_reservation_a_r_n")
-    reserved = lines.filter(is_set(arn)).withColumn("month", month)
-    fees = (reserved.filter((kind == "RIFee") & owner.isNotNull())
-            .groupBy(arn.alias("arn"), "month", owner.alias("account_id"))
-            .agg(F.sum("line_item_usage_amount").alias("_purchased"),
-                 F.sum("line_item_unblended_cost").alias("_fee")))
-    used = (reserved.filter(kind == "DiscountedUsage").groupBy(arn.alias("arn"), "month")
-            .agg(F.sum("line_item_usage_amount").alias("_used")))
-    per_arn = fees.join(used, ["arn", "month"], "left").withColumn(
-        "_unused_share",
-        F.when(F.col("_purchased") > 0,
-               F.greatest(F.col("_purchased") - F.coalesce("_used", F.lit(0.0)), F.lit(0.0))
-               / F.col("_purchased")).otherwise(F.lit(0.0)))
-    ri = (per_arn.groupBy("account_id", "month")
-          .agg(F.sum("_fee").alias("committed_cost"),
-               F.sum(F.col("_fee") * (F.lit(1.0) - F.col("_unused_share"))).alias("used_cost"))
-          .withColumn("purchase_option", F.lit("Reserved")))
-    both = sp.unionByName(ri)
+    kind, arn = F.col("line_item_line_item_type"), F.col("reservation_reservation_a_r_n")
+    plan_fee = kind == SP_FEE
+    rolled = (lines.filter(plan_fee | (kind.isin(RI_FEE, RI_DISCOUNTED) & is_set(arn)))
+              .groupBy(F.when(plan_fee, "SavingsPlan").otherwise("Reserved").alias("purchase_option"),
+                       F.when(~plan_fee, arn).alias("arn"),
+                       F.trunc(F.to_date("line_item_usage_start_date"), "month").alias("month"),
+                       F.col("line_item_usage_account_id").alias("account_id"))
+              .agg(F.sum(F.when(plan_fee, F.col("savings_plan_total_commitment_to_date"))
+                         .when(kind == RI_FEE, F.col("line_item_unblended_cost"))).alias("_fee"),
+                   F.sum(F.when(plan_fee, F.col("savings_plan_used_commitment"))).alias("_plan_used"),
+                   F.sum(F.when(kind == RI_FEE, F.col("line_item_usage_amount"))).alias("_purchased"),
+                   F.sum(F.when(kind == RI_DISCOUNTED, F.col("line_item_usage_amount"))).alias("_used"),
+                   F.max(kind != RI_DISCOUNTED).alias("_owns")))
+    hours = F.coalesce(F.sum("_used").over(Window.partitionBy("purchase_option", "arn", "month")), F.lit(0.0))
+    unused_share = F.when(F.col("_purchased") > 0, F.greatest(F.col("_purchased") - F.col("_hours"), F.lit(0.0))
+                          / F.col("_purchased")).otherwise(F.lit(0.0))
+    used_cost = F.when(F.col("purchase_option") == "SavingsPlan", F.col("_plan_used")).otherwise(
+        F.col("_fee") * (F.lit(1.0) - unused_share))
+    both = (rolled.withColumn("_hours", hours).filter(F.col("_owns") & F.col("account_id").isNotNull())
+            .groupBy("account_id", "month", "purchase_option")
+            .agg(F.sum("_fee").alias("committed_cost"), F.sum(used_cost).alias("used_cost")))
     return both.select("account_id", "month", "purchase_option", "committed_cost", "used_cost",
                        (F.col("committed_cost") - F.col("used_cost")).alias("unused_cost"))

@@ -37,6 +37,18 @@ def test_flagship_reads_billing_once_with_pushed_filters_and_pruned_columns(spar
     assert schema.count(":") <= 12
 
 
+@pytest.mark.parametrize("name", ["ri_coverage", "ri_instance_hours", "recommend_ri", "commitment_inventory",
+                                  "ri_utilization_monthly", "unused_commitment_cost"])
+def test_billing_is_scanned_once(spark, sf001, name):
+    plan = executed_plan(getattr(jobs, name)(spark, sf001))
+    assert len(re.findall(r"FileScan parquet [^\n]*billing_lines", plan)) == 1
+
+
+@pytest.mark.parametrize("name", ["recommend_compute_sp", "recommend_family_sp", "hourly_sp_eligible_spend"])
+def test_descriptions_are_not_read_where_unused(spark, sf001, name):
+    assert "line_item_line_item_description" not in executed_plan(getattr(jobs, name)(spark, sf001))
+
+
 @pytest.mark.parametrize("name", JOB_NAMES)
 def test_no_python_udf_or_cross_product(spark, sf001, name):
     plan = executed_plan(getattr(jobs, name)(spark, sf001))
