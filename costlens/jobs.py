@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from costlens.operators import classify, commitments, coverage, quality, recommend, reserved, utilization
+from costlens.operators import (
+    classify, commitments, coverage, purchases, quality, recommend, reserved, restatement, utilization)
 from costlens.operators.accounts import AccountFilter, account_filter, unlisted_accounts
 from costlens.operators.costs import COST_COLUMNS, dimension_filtered_cost as cost_by_dimension
 from costlens.operators.current import (
     CurrentSelector, billing_current_view as current_view, current_lines, current_selector)
 from costlens.operators.documents import hourly_commitment, last_detail, month_starts
 from costlens.operators.filters import RI_SERVICE_PATTERNS, days_before
-from costlens.plans import ingest, sheets
+from costlens.plans import ingest, result_files, sheets
 from costlens.plans.report import write_report
 from costlens.session import run_folder, work_root
 from costlens.sources import accounts as account_list
@@ -34,6 +35,7 @@ from costlens.streaming.billing import read_contributions, run_to_completion, st
 AS_OF = dt.date(2024, 6, 25)
 LOOKBACK_DAYS = 60
 SINCE = dt.date(2023, 10, 1)
+REPORT_DATES = [dt.date(2023, 12, 25), *[dt.date(2024, m, 25) for m in range(1, 7)]]
 
 
 class Inputs:
@@ -234,6 +236,20 @@ def hourly_sp_eligible_spend(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, i
                                               window_start(as_of, days), as_of)
 
 
+def coverage_restatement(spark, data_dir, dates=REPORT_DATES, days=LOOKBACK_DAYS, inputs=None):
+    """Savings Plan coverage as known on each report date, beside what billing states now."""
+    inp = _inputs(spark, data_dir, inputs)
+    return restatement.coverage_restatement(inp.table("billing_lines"), inp.listed.keep, dates, days)
+
+
+def coverage_result_files(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, path=None, inputs=None):
+    """Savings Plan and reserved coverage as one ordered CSV file each, read back."""
+    inp = _inputs(spark, data_dir, inputs)
+    results = result_files.coverage_results(sp_coverage(spark, data_dir, as_of, days, inp),
+                                            ri_coverage(spark, data_dir, as_of, days, inp))
+    return result_files.write_results(results, path or run_folder(spark, "coverage-results"))
+
+
 # ---------------------------------------------------------------- reserved instances
 
 def _ri_window(as_of: dt.date, days: int) -> tuple[dt.date, dt.date]:
@@ -336,6 +352,25 @@ def dimension_filtered_cost(spark, data_dir, start=dt.date(2024, 1, 1), end=dt.d
                              start, end)
 
 
+def commitment_coverage_gap(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, inputs=None):
+    """Hourly on-demand spend per listed account and service that a purchase could still cover."""
+    inp = _inputs(spark, data_dir, inputs)
+    gap = purchases.coverage_gap(inp.listed.keep(inp.current(purchases.GAP_COLUMNS)), window_start(as_of, days), as_of)
+    return gap.join(inp.accounts.select("account_id", "account_name"), "account_id").select(
+        "account_id", "service", "account_name", "od_spend", "hourly_gap", "gap_hours", "peak_hour_spend")
+
+
+def commitment_fee_allocation(spark, data_dir, inputs=None):
+    """Commitment fees charged back to the accounts and teams that used them."""
+    return purchases.fee_allocation(_inputs(spark, data_dir, inputs).current(purchases.ALLOCATION_COLUMNS))
+
+
+def commitment_renewal_impact(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, inputs=None):
+    """Extra daily cost per using account if commitments ending within 90 days lapse."""
+    return purchases.renewal_impact(_inputs(spark, data_dir, inputs).current(purchases.RENEWAL_COLUMNS),
+                                    window_start(as_of, days), as_of)
+
+
 # ---------------------------------------------------------------- utilization
 
 def sp_utilization_daily(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, inputs=None):
@@ -413,10 +448,7 @@ def provider_equivalent_recommendations(spark, data_dir, as_of=AS_OF, days=LOOKB
 def recommendation_vs_actual(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, inputs=None):
     """Saved Compute SP recommendation against the one computed from billing."""
     inp = _inputs(spark, data_dir, inputs)
-    saved = last_detail(
-        inp.sp_details.filter((F.col("recommendation_type") == sheets.COMPUTE_SP)
-                                & F.col("account_id").isNotNull()),
-        ["account_id"], ["hourly_commitment"]).select(
+    saved = _saved_compute_details(inp).select(
         "account_id", F.col("hourly_commitment").alias("saved_commitment"))
     computed = recommend_compute_sp(spark, data_dir, as_of, days, inputs=inp).select(
         "account_id", F.col("hourly_commitment").alias("computed_commitment"))
@@ -425,6 +457,21 @@ def recommendation_vs_actual(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, i
                        (F.col("computed_commitment") - F.col("saved_commitment")).alias("difference"))
 
 
+def _saved_compute_details(inp: Inputs) -> DataFrame:
+    """Each account's last saved Compute SP recommendation."""
+    return last_detail(
+        inp.sp_details.filter((F.col("recommendation_type") == sheets.COMPUTE_SP)
+                              & F.col("account_id").isNotNull()),
+        ["account_id"], ["hourly_commitment", "savings_amount"])
+
+
+def recommendation_backtest(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, discount_pct=25, inputs=None):
+    """Saved Compute SP recommendations replayed against the lookback's hourly demand."""
+    inp = _inputs(spark, data_dir, inputs)
+    return purchases.backtest(_saved_compute_details(inp),
+                              hourly_sp_eligible_spend(spark, data_dir, as_of, days, inp), days * 24, discount_pct)
+
+
 # ---------------------------------------------------------------- saved responses
 
 def sp_recommendation_details(spark, data_dir, inputs=None):
@@ -596,6 +643,11 @@ def commitment_report(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, since=SI
         inventory.unpersist()
 
 
+def report_display_tables(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, since=SINCE, inputs=None):
+    """Every cell of the eight report tables under its display header."""
+    return sheets.display_cells(report_tables(spark, data_dir, as_of, days, since, inputs))
+
+
 # ---------------------------------------------------------------- streaming aggregates
 
 def streaming_daily_sp_spend(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, table_root=None):

@@ -9,6 +9,8 @@ joins; no billing line passes through here.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,6 +98,17 @@ def report_layout(df: DataFrame, sheet: str) -> DataFrame:
     return df.select(F.col("position").alias("#"), *[F.col(c).alias(h) for c, h in pairs])
 
 
+def display_cells(tables: dict[str, DataFrame]) -> DataFrame:
+    """Report tables as displayed, one row per cell: ``sheet, position, column_number, header, value`` (text)."""
+    def cells(sheet: str) -> DataFrame:
+        shown = report_layout(tables[sheet], sheet)
+        pairs = F.array(*[F.struct(F.lit(h).alias("header"), F.col(f"`{h}`").cast("string").alias("value"))
+                          for h in SHEET_HEADERS[sheet]])
+        return (shown.select(F.lit(sheet).alias("sheet"), F.col("#").alias("position"), F.posexplode(pairs))
+                .select("sheet", "position", (F.col("pos") + 1).alias("column_number"), "col.header", "col.value"))
+    return reduce(DataFrame.unionByName, map(cells, tables))
+
+
 def compute_sp_sheet(accounts: DataFrame, hourly: DataFrame, coverage: DataFrame,
                      sp_details: DataFrame) -> DataFrame:
     """compute-sp-recommendation: listed accounts, then unlisted accounts of
