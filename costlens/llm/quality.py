@@ -1,21 +1,27 @@
 """Quality rules with cutoffs that bound how many good documents they reject.
 
 A rule rejects documents whose measure (symbols per word, share of repeated
-words, ...) lies above a cutoff.  Cutoffs come from documents labelled good:
-for every stratum (language) and rule, candidates are tried from lenient to
-strict, and the strictest one is kept for which the exact binomial tail shows
-that the rule's true rejection rate is within its bound.  A stratum with too
-few labels to show that keeps all its documents.
+words, ...) lies above a cutoff.  Cutoffs come from documents labelled good.
+All rules tighten together, in one fixed sequence of steps from lenient to
+strict: for every stratum (language) the strictest step is kept for which the
+exact binomial tail shows that the rules together reject no more good
+documents than allowed.
+
+Languages with too few labels to show that, or with none, form one stratum.
+If they are too few even together, the next larger languages join them.  Only
+if the labels of all languages do not suffice, no rule rejects anything.
 
 The guarantee: with probability ``confidence``, in every stratum at once, the
 rules together reject at most ``max_rejection`` of the good documents.  The
-rate is split evenly over the rules, the error over all (stratum, rule) pairs
-(Bonferroni); within a pair the candidates are tested in a fixed order that
-stops at the first failure, which costs no further correction.
+error is split evenly over the strata (Bonferroni); within a stratum the steps
+are tested in their order up to the first failure, which costs no further
+correction.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,9 +36,12 @@ MAX_REPEAT_PCT = 50
 
 #: Measures that rules compare with a cutoff; more is worse.
 RULES = ("symbol_share", "dup_line_share", "repeat_share", "capital_share", "long_words")
-#: Candidate cutoffs, from lenient to strict, as multiples of each measure's scale.
-STEPS = tuple(round(1 - i / 40, 3) for i in range(40))
-SCALES = {"symbol_share": 4.0, "dup_line_share": 1.0, "repeat_share": 1.0, "capital_share": 1.0, "long_words": 40.0}
+#: Each measure's cutoff at the first step, and what is unusual for prose.  Step by step all cutoffs fall by constant
+#: factors from the first to the second, and on beyond it.
+RANGES = {"symbol_share": (10.0, 0.1), "dup_line_share": (1.0, 0.3), "repeat_share": (1.0, 0.3),
+          "capital_share": (1.0, 0.3), "long_words": (1000.0, 10.0)}
+STEPS = 60
+CUTOFFS = {r: [first * (usual / first) ** (i / 40) for i in range(STEPS)] for r, (first, usual) in RANGES.items()}
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
@@ -91,26 +100,32 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(k >= n * p, F.lit(1.0)).when(k == 0, F.exp(first)).otherwise(total)
 
 
-def rule_cutoffs(good: DataFrame, max_rejection: float, confidence: float) -> DataFrame:
-    """Cutoffs per stratum: ``_stratum`` and a column per rule, NULL where none is certified.
+def rule_cutoffs(good: DataFrame, langs: DataFrame, max_rejection: float, confidence: float) -> DataFrame:
+    """Cutoffs per language: ``_stratum`` and a column per rule, NULL where none is certified.
 
-    ``good`` has ``lang`` and the measures of documents labelled good.
+    ``good`` has ``lang`` and the measures of documents labelled good,
+    ``langs`` the ``lang`` of every language that needs cutoffs.
     """
-    rate = max_rejection / len(RULES)
-    rejected = [F.sum((F.col(r) > s * SCALES[r]).cast("bigint")).alias(f"{r}_{i}")
-                for r in RULES for i, s in enumerate(STEPS)]
-    counts = good.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"), *rejected)
-    tests = counts.select(
-        F.col("lang").alias("_stratum"), "_n", F.explode(F.array(*[
-            F.struct(F.lit(r).alias("rule"), F.lit(i).alias("step"), F.lit(s * SCALES[r]).alias("cutoff"),
-                     F.col(f"{r}_{i}").alias("k")) for r in RULES for i, s in enumerate(STEPS)])).alias("t")
-    ).select("_stratum", "_n", "t.*")
-    pairs = F.count(F.when(F.col("step") == 0, 1)).over(Window.partitionBy())
-    certified = tests.withColumn("_ok", binomial_tail(F.col("k"), F.col("_n"), rate) <= (1 - confidence) / pairs)
-    in_order = Window.partitionBy("_stratum", "rule").orderBy("step")
-    return (certified.withColumn("_ok", F.min("_ok").over(in_order))
-            .groupBy("_stratum").agg(*[
-                F.min(F.when(F.col("_ok") & (F.col("rule") == r), F.col("cutoff"))).alias(f"_{r}") for r in RULES]))
+    # the first step at which any rule rejects the document
+    rejected_at = F.least(*[sum((F.col(r) <= c).cast("int") for c in CUTOFFS[r]) for r in RULES])
+    counts = (good.select("lang", rejected_at.alias("at"), F.lit(1).alias("one"))
+              .unionByName(langs.select("lang", F.lit(STEPS).alias("at"), F.lit(0).alias("one")))
+              .groupBy("lang").agg(F.sum("one").alias("n"), F.array(*[
+                  F.sum(F.when(F.col("at") <= i, F.col("one")).otherwise(0)) for i in range(STEPS)]).alias("k")))
+    # labels that certify a step without any rejection; smaller languages share a stratum until they have as many
+    error = (1 - confidence) / F.greatest(F.count(F.when(F.col("n") > 0, 1)).over(Window.partitionBy()), F.lit(1))
+    smaller = F.sum("n").over(Window.partitionBy().orderBy("n", "lang").rowsBetween(Window.unboundedPreceding, -1))
+    strata = (counts.withColumn("error", error)
+              .withColumn("pooled", F.coalesce(smaller, F.lit(0)) < F.log("error") / math.log1p(-max_rejection))
+              .select("lang", "n", "error", "pooled", F.posexplode("k").alias("step", "k")))
+    stratum = Window.partitionBy("step", "pooled", F.when(~F.col("pooled"), F.col("lang")))
+    in_order = Window.partitionBy("lang").orderBy("step")
+    return (strata.withColumn("n", F.sum("n").over(stratum)).withColumn("k", F.sum("k").over(stratum))
+            .withColumn("ok", binomial_tail(F.col("k"), F.col("n"), max_rejection) <= F.col("error"))
+            .withColumn("ok", F.min("ok").over(in_order))
+            .groupBy(F.col("lang").alias("_stratum")).agg(F.max(F.when(F.col("ok"), F.col("step"))).alias("step"))
+            .select("_stratum", *[F.get(F.array(*map(F.lit, CUTOFFS[r])), F.col("step")).alias(f"_{r}")
+                                  for r in RULES]))
 
 
 def _judged(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -123,8 +138,8 @@ def _judged(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 def _cutoffs(measured: DataFrame, labels: DataFrame, max_rejection: float, confidence: float) -> DataFrame:
     good = labels.filter("quality = 1").select(F.col("doc_id").alias("_id")).distinct()
-    return stored(rule_cutoffs(measured.join(good, F.col("doc_id") == F.col("_id")), max_rejection, confidence),
-                  "quality-cutoffs")
+    return stored(rule_cutoffs(measured.join(good, F.col("doc_id") == F.col("_id")),
+                               measured.select("lang").distinct(), max_rejection, confidence), "quality-cutoffs")
 
 
 def quality_rules(docs: DataFrame, labels: DataFrame, max_rejection: float = 0.01,
@@ -132,8 +147,8 @@ def quality_rules(docs: DataFrame, labels: DataFrame, max_rejection: float = 0.0
     """Counts, measures and verdict of every document; one row per input row.
 
     ``docs`` needs ``doc_id, text, lang``; ``labels`` needs ``doc_id, quality``.
-    NULL or empty text has no words and fails the base rule.  NULL is a
-    stratum of its own.  Repeated rows are judged alike.  Without labels only
+    NULL or empty text has no words and fails the base rule.  NULL counts as a
+    language.  Repeated rows are judged alike.  Without labels only
     the base rule rejects.  Other columns are ignored.
     """
     measured = stored(with_measures(docs.select("doc_id", "text", "lang")).drop("text"), "quality-measures")

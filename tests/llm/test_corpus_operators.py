@@ -150,6 +150,17 @@ def test_quality_cutoffs_reject_bad_and_keep_good_documents(spark):
     assert all(r["kept"] for r in few.values())
 
 
+def test_quality_rules_hold_in_languages_with_few_labels(spark):
+    good = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(1000)]
+    bad = [" ".join(f"w{i}x{j}#" for j in range(60)) for i in range(40)]
+    # 600, 390 and 10 good documents of three languages, and bad ones of these and of one without labels
+    langs = ["a"] * 600 + ["b"] * 390 + ["c"] * 10 + ["a", "b", "c", "d"] * 10
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(1000)], LABELS)
+    got = rows_by_id(quality.quality_rules(table(spark, good + bad, langs), labels))
+    assert all(got[i]["kept"] for i in range(1000))
+    assert all(got[i]["failed_rules"] == ["symbol_share"] for i in range(1000, 1040))
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(3)
     sources = ["a", "b", "c", "d", None]
