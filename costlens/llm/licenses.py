@@ -1,15 +1,19 @@
 """Finding licence texts by the digest of their canonical form.
 
 A text is brought into a canonical form in which copies of one licence are
-equal: lower case, no copyright lines, one spelling for words with several,
-no punctuation, single spaces.  The digests of the known licences are then
-looked up by a hash join.  Compared are the whole text of a document, each of
-its paragraphs (between blank lines) and each of its lines, always entirely:
-a licence that someone changed is not that licence.
+equal: lower case, no copyright lines and titles, one spelling for words with
+several, no punctuation, single spaces.  Compared are all runs of consecutive
+paragraphs that are as long as a known licence, so it does not matter how a
+copy is divided, and each line.  A run or line counts if its digest is known,
+always entirely: a licence that someone changed is not that licence.
 """
 
 from __future__ import annotations
 
+import hashlib
+from importlib import resources
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +48,40 @@ SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRU
 OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
 OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+specific language governing permissions and limitations under the License."""
+
+_GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any
+later version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License along with this program. If not, see
+<http://www.gnu.org/licenses/>."""
+
+
+def _full_text(name: str) -> str:
+    return resources.files(__package__).joinpath("license_texts", f"{name}.txt").read_text("utf-8")
+
+
 #: Known licence texts and notices: (licence, text).
 LICENSES = (
+    ("Apache-2.0", _full_text("Apache-2.0")),
+    # many copies leave out the appendix
+    ("Apache-2.0", _full_text("Apache-2.0").partition("APPENDIX:")[0]),
+    ("Apache-2.0", _APACHE_HEADER),
+    ("GPL-2.0", _full_text("GPL-2.0")),
+    ("GPL-2.0", _GPL_HEADER.format(2)),
+    ("GPL-3.0", _full_text("GPL-3.0")),
+    ("GPL-3.0", _GPL_HEADER.format(3)),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
@@ -77,47 +113,101 @@ be used to endorse or promote products derived from this software without specif
 )
 
 #: Lines that only say who holds the rights, up to their end.
-_COPYRIGHT = (r"(?im)^[ \t\W]*(copyright\b[ \t]*(\(c\)|©|[12][0-9]{3}|by\b).*|(\(c\)|©)[ \t]*(copyright\b|[12][0-9]{3}).*"
-              r"|all rights reserved\W*)$")
+_COPYRIGHT = (r"(?im)^[ \t\W]*(copyright\b[ \t]*(\(c\)|©|[12][0-9]{3}|by\b|[\[{<]yyyy).*"
+              r"|(\(c\)|©)[ \t]*(copyright\b|[12][0-9]{3}).*|all rights reserved\W*)$")
+#: Lines that only name a short licence, such as "The MIT License (MIT)" or "BSD 3-Clause License".
+_TITLE = (r"(?im)^(?=.*\b(mit|expat|isc|bsd)\b)(?=.*\blicen[cs]e\b)[^\p{L}\p{N}\n]*"
+          r"((the|mit|expat|isc|bsd|new|simplified|modified|revised|freebsd|or|[023]|two|three|clause|licen[cs]e)"
+          r"\b[^\p{L}\p{N}\n]*)+$")
+#: Lines without letters and digits, which part paragraphs also within comments of source code.
+_BLANK = r"\n([^\p{L}\p{N}\n]*\n)+"
+#: Stands between the paragraphs of a canonical text.
+PARAGRAPH = "\u2029"
 
 
 def canonical(text: Column) -> Column:
-    """Canonical form of a text; equal for copies of one licence."""
-    plain = F.lower(F.regexp_replace(text, _COPYRIGHT, " "))
-    plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+    """Canonical form of a text, its paragraphs parted by ``PARAGRAPH``; equal for copies of one licence."""
+    plain = F.lower(F.regexp_replace(F.regexp_replace(text, _COPYRIGHT, " "), _TITLE, " "))
+    plain = F.regexp_replace(F.regexp_replace(plain, PARAGRAPH, "\n\n"), _BLANK, PARAGRAPH)
+    plain = F.regexp_replace(F.regexp_replace(plain, rf"[^\p{{L}}\p{{N}}{PARAGRAPH}]+", " "), PARAGRAPH, f" {PARAGRAPH} ")
+    plain = F.concat(F.lit(" "), F.trim(plain), F.lit(" "))
     for spelling, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(f" {spelling} "), F.lit(f" {usual} "))
     return F.trim(plain)
 
 
-def known_digests(spark: SparkSession, licenses: tuple[tuple[str, str], ...] = LICENSES) -> DataFrame:
-    """``digest, license`` of the known texts; as many rows as the list has entries."""
-    known = spark.createDataFrame(list(licenses), "license string, text string")
-    return known.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license").distinct()
+def _paragraphs(text: str) -> list[str]:
+    return [" ".join(p.split()) for p in text.split(PARAGRAPH) if p.strip()]
+
+
+def _digest(text: str) -> bytes:
+    return hashlib.sha256(text.encode()).digest()
+
+
+def known_digests(spark: SparkSession, licenses: tuple[tuple[str, str], ...] = LICENSES) -> dict[int, dict[bytes, str]]:
+    """Licences by the length and then by the digest of their canonical texts."""
+    texts = spark.createDataFrame(list(licenses), "license string, text string")
+    known: dict[int, dict[bytes, str]] = {}
+    for name, text in texts.select("license", canonical(F.col("text"))).collect():
+        whole = " ".join(_paragraphs(text))
+        known.setdefault(len(whole), {})[_digest(whole)] = name
+    return known
+
+
+def _runs(paragraphs: list[str], known: dict[int, dict[bytes, str]]) -> list[tuple[str, int, int]]:
+    """``(license, first, end)`` of the runs of paragraphs that are a licence and not part of a longer run of it."""
+    whole = " ".join(paragraphs)
+    starts = [0]
+    for p in paragraphs:
+        starts.append(starts[-1] + len(p) + 1)
+    place = {at: i for i, at in enumerate(starts)}
+    found: list[tuple[str, int, int]] = []
+    for first, at in enumerate(starts[:-1]):
+        for size in sorted(known, reverse=True):
+            end = place.get(at + size + 1)
+            name = known[size].get(_digest(whole[at:at + size])) if end else None
+            if name and not any(n == name and end <= e for n, _, e in found):
+                found.append((name, first, end))
+    return found
 
 
 def find_licenses(docs: DataFrame, licenses: tuple[tuple[str, str], ...] = LICENSES) -> DataFrame:
     """Licences found in ``docs`` (``doc_id, text``): ``doc_id, license, scope, n_places``.
 
-    ``scope`` is the largest unit that is the licence: ``text``, ``paragraph``
-    or ``line``; ``n_places`` counts the units of that kind.  Documents
-    without a known licence, NULL and empty texts give no rows; rows that
-    share a ``doc_id`` are counted together.  Other columns are ignored.
+    ``scope`` is the largest unit that is the licence: ``text`` (all of it but
+    titles and copyright lines), ``paragraph`` (one or several in a row) or
+    ``line``; ``n_places`` counts the units of that kind.  Documents without a
+    known licence, NULL and empty texts give no rows; rows that share a
+    ``doc_id`` are counted together.  Other columns are ignored.
     """
-    # licences always speak of a licence, of permission or of redistribution; other units need no digest
+    # licences always speak of a licence, of permission or of redistribution; other texts and lines need no digest
     telling = r"(?i)licen[cs]e|permission|redistribut"
-
-    def units(parts: Column, rank: int) -> Column:
-        return F.transform(F.filter(parts, lambda p: p.rlike(telling)),
-                           lambda p: F.struct(F.lit(rank).alias("rank"), p.alias("part")))
-
-    found = (docs.filter(F.col("text").rlike(telling))
-             .select("doc_id", F.explode(F.concat(
-                 units(F.array("text"), 0), units(F.split("text", r"\n[ \t\r]*\n\s*"), 1),
-                 units(F.split("text", "\n"), 2))).alias("u"))
-             .select("doc_id", "u.rank", F.sha2(canonical(F.col("u.part")), 256).alias("digest"))
-             .join(F.broadcast(known_digests(docs.sparkSession, licenses)), "digest"))
-    return (found.groupBy("doc_id", "license", "rank").agg(F.count(F.lit(1)).alias("n"))
+    known = known_digests(docs.sparkSession, licenses)
+
+    def run(batches):
+        for batch in batches:
+            rows, names, ranks = [], [], []
+            for i, (text, lines) in enumerate(zip(batch.column("text").to_pylist(), batch.column("lines").to_pylist())):
+                paragraphs = _paragraphs(text)
+                found = [(name, int(end - first < len(paragraphs))) for name, first, end in _runs(paragraphs, known)]
+                for line in lines:
+                    name = known.get(len(line), {}).get(_digest(line))
+                    if name:
+                        found.append((name, 2))
+                rows += [i] * len(found)
+                names += [name for name, _ in found]
+                ranks += [rank for _, rank in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(names, pa.string()),
+                 pa.array(ranks, pa.int32())], ["doc_id", "license", "rank"])
+
+    told = docs.filter(F.col("text").rlike(telling)).select(
+        "doc_id", canonical(F.col("text")).alias("text"),
+        F.transform(F.filter(F.split("text", "\n"), lambda p: p.rlike(telling)), canonical).alias("lines"))
+    schema = docs.select("doc_id", F.lit("").alias("license"), F.lit(0).alias("rank")).schema
+    for field in schema:
+        field.nullable = True
+    return (told.mapInArrow(run, schema).groupBy("doc_id", "license", "rank").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("doc_id", "license").agg(F.min(F.struct("rank", "n")).alias("best"))
             .select("doc_id", "license",
                     F.element_at(F.array(*map(F.lit, ("text", "paragraph", "line"))), F.col("best.rank") + 1)

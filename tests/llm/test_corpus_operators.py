@@ -288,6 +288,18 @@ def test_licenses_match_entire_units_in_any_spelling(spark):
     assert got == {(0, "MIT", "text"), (1, "MIT", "paragraph"), (3, "Apache-2.0", "line")}
 
 
+def test_licenses_are_found_with_titles_and_blank_lines(spark):
+    mit = dict((k, v) for k, v in reversed(licenses.LICENSES) if "hereby granted, free" in v)["MIT"]
+    mit = mit.replace("conditions:\n", "conditions:\n\n").replace("THE SOFTWARE IS", "\nTHE SOFTWARE IS")
+    apache, _, header = [v for k, v in licenses.LICENSES if k == "Apache-2.0"][:3]
+    comment = "/*\n" + "\n".join(" * " + line for line in header.split("\n")) + "\n */\n\nint x;"
+    texts = ["MIT License\n\nCopyright (c) 2020 Somebody\n\n" + mit, "Intro.\n\n" + mit + "\n\nOutro.\n\n" + mit,
+             apache, "Intro.\n\n" + apache, comment, "Intro.\n\n" + mit.replace("free of charge", "for money")]
+    got = {tuple(r) for r in licenses.find_licenses(table(spark, texts)).collect()}
+    assert got == {(0, "MIT", "text", 1), (1, "MIT", "paragraph", 2), (2, "Apache-2.0", "text", 1),
+                   (3, "Apache-2.0", "paragraph", 1), (4, "Apache-2.0", "paragraph", 1)}
+
+
 def test_empty_tables_give_no_rows(spark):
     docs, labels = table(spark, ["x"]).filter("false"), spark.createDataFrame([], LABELS)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
