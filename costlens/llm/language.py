@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from costlens.llm.arrays import text_slices
 
 UNITS = 8
-#: Labelled documents and characters of each (from a place chosen by hash) that training reads at most,
-#: and length of a training piece in bytes.
-FIT_DOCUMENTS, FIT_CHARS, PIECE = 3000, 1024, 48
+#: Labelled documents that training reads, in equal parts from all languages, but this many of each if it has them.
+FIT_DOCUMENTS, FIT_EACH = 3000, 50
+#: Characters that training reads of each document at most (from a place chosen by hash), and length of a training
+#: piece in bytes.
+FIT_CHARS, PIECE = 1024, 48
 STEPS, BATCH, RATE = 500, 256, 0.02
 #: Bytes of a text that one column of the prediction reads, after its warm-up.
 STRETCH, WARM_UP = 192, 16
@@ -147,18 +149,23 @@ def document_probabilities(weights: dict[str, np.ndarray], offsets: np.ndarray,
 def identify_language(docs: DataFrame, folds: int = 4, held_out: int = 2) -> DataFrame:
     """Language of every document; one row per input row: ``doc_id, held_out, lang_pred, score``.
 
-    ``docs`` has ``doc_id, text, lang``.  The network is trained on at most
-    about ``FIT_DOCUMENTS`` documents with a language, chosen by hash, none of
-    them held out (crc32 of the id modulo ``folds``).  NULL texts and texts
+    ``docs`` has ``doc_id, text, lang``.  The network is trained on documents
+    with a language, none of them held out (crc32 of the id modulo ``folds``).
+    Of every language about as many are chosen by hash, however rare it is:
+    its part of ``FIT_DOCUMENTS``, ``FIT_EACH`` or all it has.  NULL texts and texts
     without any letter are ``und`` with score 0, as is everything when no
     document has a language.  The score is the pooled probability.
     """
     is_held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == held_out, F.lit(False))
     labelled = docs.filter(~is_held_out).filter("lang IS NOT NULL AND length(text) > 0")
-    parts = 1_000_000
-    share = int(parts * min(1.0, FIT_DOCUMENTS / max(labelled.count(), 1)))
+    parts = 1 << 40
+    sizes = labelled.groupBy("lang").count().collect()
+    each = max(FIT_DOCUMENTS // max(len(sizes), 1), FIT_EACH)
+    shares = docs.sparkSession.createDataFrame(
+        [(r["lang"], int(parts * min(1.0, each / r["count"]))) for r in sizes], "_lang string, _share bigint")
     place = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - FIT_CHARS, F.lit(0)) + 1)
-    sample = (labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < share)
+    sample = (labelled.join(F.broadcast(shares), F.col("lang") == F.col("_lang"))
+              .filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)) < F.col("_share"))
               .select("doc_id", F.encode(F.substr("text", place.cast("int"), F.lit(FIT_CHARS)), "UTF-8").alias("text"),
                       "lang").toPandas()
               .sort_values(["doc_id", "lang"]))

@@ -224,6 +224,16 @@ def test_language_of_held_out_documents(spark):
     assert all(got[i]["lang_pred"] == "und" for i in (300, 301, 302))
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "FIT_DOCUMENTS", 100)
+    rng = random.Random(2)
+    parts = {"x1": ["ska", "fjor", "lund"], "x2": ["cio", "zza", "etto"], "x3": ["qu", "wyx", "hux"]}
+    langs = ["x1", "x2"] * 2000 + ["x3"] * 20
+    texts = [" ".join("".join(rng.choices(parts[lang], k=2)) for _ in range(15)) for lang in langs]
+    got = rows_by_id(language.identify_language(table(spark, texts, langs)))
+    assert np.mean([got[i]["lang_pred"] == "x3" for i in range(4000, 4020)]) > 0.9
+
+
 def test_gradient_of_the_network_is_right():
     rng = np.random.default_rng(0)
     weights = {k: v.astype(np.float64) for k, v in language._start(rng, 3).items()}
