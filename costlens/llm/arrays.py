@@ -108,3 +108,14 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 #: Words between white space (space, tab, line feed, vertical tab, form feed, carriage return).
 NOT_SPACE = ~byte_class([0x20, *range(0x09, 0x0E)])
+
+
+def spaced_words(data: np.ndarray, offsets: np.ndarray,
+                 in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts with one space after each: ``(bytes, starts, ends, first word of each text)``."""
+    starts, ends = word_spans(data, offsets, in_word)
+    size = ends - starts + 1
+    stops = np.cumsum(size)
+    text = np.append(data, np.uint8(0x20))[np.repeat(starts - stops + size, size) + np.arange(size.sum())]
+    text[stops - 1] = 0x20
+    return text, stops - size, stops - 1, np.searchsorted(starts, offsets)

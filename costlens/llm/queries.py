@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens.llm import decontaminate as benchmark_search
-from costlens.llm import boilerplate, language, licenses, mixing, ngram_join as ngrams, quality, repeats, tokens, toxicity
+from costlens.llm import (boilerplate, fingerprints, language, licenses, mixing, ngram_join as ngrams, quality, ranked_search,
+                          repeats, tokens, toxicity)
 from costlens.llm.tables import read_table
 
 
@@ -69,3 +70,13 @@ def ngram_join(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the 50-byte strings that an earlier document has."""
     return repeats.remove_repeats(read_table(spark, folder, "documents"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and its group of near copies."""
+    return fingerprints.near_copies(read_table(spark, folder, "documents"))
