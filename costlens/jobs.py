@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.operators import (
-    classify, commitments, coverage, purchases, quality, recommend, reserved, restatement, utilization)
+    checksums, classify, commitments, coverage, forecast, lifetimes, purchase_plan, purchases, quality, recommend, reserved,
+    restatement, utilization)
 from costlens.operators.accounts import AccountFilter, account_filter, unlisted_accounts
 from costlens.operators.costs import COST_COLUMNS, dimension_filtered_cost as cost_by_dimension
 from costlens.operators.current import (
@@ -28,8 +29,9 @@ from costlens.plans.report import write_report
 from costlens.session import run_folder, work_root
 from costlens.sources import accounts as account_list
 from costlens.sources import responses
+from costlens.sources.sql import csv_result, run_billing_sql
 from costlens.sources.tables import LINE_KEY, read_input
-from costlens.streaming import aggregates
+from costlens.streaming import aggregates, alerts
 from costlens.streaming.billing import read_contributions, run_to_completion, start_billing_stream
 
 AS_OF = dt.date(2024, 6, 25)
@@ -140,6 +142,11 @@ def billing_quality_report(spark, data_dir, inputs=None):
     return quality.billing_quality_report(_inputs(spark, data_dir, inputs).billing)
 
 
+def delivery_fingerprints(spark, data_dir, inputs=None):
+    """Rows and content checksum of every delivery of billing lines."""
+    return checksums.delivery_fingerprints(_inputs(spark, data_dir, inputs).billing)
+
+
 def delivery_restatement_diff(spark, data_dir, inputs=None):
     """What each period's newest delivery changed against the previous one."""
     return quality.delivery_restatement_diff(_inputs(spark, data_dir, inputs).billing)
@@ -151,6 +158,28 @@ def billing_line_classification(spark, data_dir, inputs=None):
     return classify.classify_lines(inp.current(classify.CLASSIFY_COLUMNS))
 
 
+PRODUCT_COSTS = """
+SELECT line_item_usage_account_id AS account_id, product_product_name AS product,
+       SUM(line_item_unblended_cost) AS cost, COUNT(*) AS line_count
+FROM billing
+WHERE bill_billing_entity = :entity AND line_item_usage_start_date >= :since
+GROUP BY line_item_usage_account_id, product_product_name
+"""
+
+
+def billing_sql_report(spark, data_dir, statement=PRODUCT_COSTS, args=None, path=None, inputs=None):
+    """Result of an analyst's own SQL over the current lines (table ``billing``), handed over as a CSV file.
+
+    ``args`` are the values of the statement's named parameters; without any,
+    they are those of the default statement, costs of marketplace products
+    since 2024.
+    """
+    if args is None and statement is PRODUCT_COSTS:
+        args = {"entity": "AWS Marketplace", "since": dt.datetime(2024, 1, 1)}
+    result = run_billing_sql(spark, billing_current_view(spark, data_dir, inputs), statement, args)
+    return csv_result(result, path or run_folder(spark, "sql-report"))
+
+
 def billing_ingest(spark, data_dir, table_root=None):
     """Load the billing lines into a maintained, partitioned billing table."""
     root = table_root or run_folder(spark, "billing-ingest")
@@ -371,6 +400,16 @@ def commitment_renewal_impact(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS,
                                     window_start(as_of, days), as_of)
 
 
+def commitment_lifetimes(spark, data_dir, inputs=None):
+    """Every commitment's history as continuous periods of being billed to one owner."""
+    return lifetimes.commitment_lifetimes(_inputs(spark, data_dir, inputs).current(lifetimes.LIFETIME_COLUMNS))
+
+
+def chargeback_statement(spark, data_dir, inputs=None):
+    """Every month's bill, commitment fees included, by the accounts and teams that caused it."""
+    return purchases.chargeback_statement(_inputs(spark, data_dir, inputs).current(purchases.ALLOCATION_COLUMNS))
+
+
 # ---------------------------------------------------------------- utilization
 
 def sp_utilization_daily(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, inputs=None):
@@ -421,6 +460,25 @@ def recommend_family_sp(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, discou
                                          discount_pct, bucket_hours)
 
 
+def joint_purchase_plan(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, inputs=None):
+    """Compute and EC2 Instance Savings Plans that each account should buy together."""
+    return purchase_plan.joint_purchase_plan(_inputs(spark, data_dir, inputs).current(recommend.FAMILY_COLUMNS),
+                                             window_start(as_of, days), as_of)
+
+
+def plan_purchase_review(spark, data_dir, as_of=AS_OF, history_start=SINCE, inputs=None):
+    """Every Savings Plan bought, beside the demand before its start and its use since."""
+    inp = _inputs(spark, data_dir, inputs)
+    return lifetimes.plan_purchase_review(responses.latest_plans(inp.table("savings_plan_responses")),
+                                          inp.current(lifetimes.REVIEW_COLUMNS), history_start, as_of)
+
+
+def demand_forecast(spark, data_dir, as_of=AS_OF, days=30, inputs=None):
+    """Daily on-demand compute spend of the coming days, and a test of the forecast on known days."""
+    return forecast.demand_forecast(_inputs(spark, data_dir, inputs).current(recommend.COMPUTE_COLUMNS),
+                                    {as_of - dt.timedelta(days=days): True, as_of: False}, days)
+
+
 def recommend_ri(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, discount_pct=40,
                  bucket_hours=24, inputs=None):
     """Reserved instances to buy for RDS and ElastiCache."""
@@ -673,3 +731,9 @@ def streaming_sp_utilization_daily(spark, data_dir, as_of=AS_OF, days=LOOKBACK_D
     run_to_completion(query)
     inp = Inputs(spark, data_dir)
     return aggregates.utilization_rollup(read_contributions(spark, root, name), inp.listed.keep)
+
+
+def coverage_drop_alerts(spark, data_dir, points=10, table_root=None):
+    """Accounts whose Savings Plan coverage fell sharply against their month before, watched on the billing stream."""
+    return alerts.watch_coverage(spark, f"{data_dir.rstrip('/')}/billing_lines.parquet",
+                                 table_root or run_folder(spark, "coverage-alerts"), points)

@@ -32,6 +32,11 @@ def _or_zero(column: Column | str) -> Column:
     return F.coalesce(column, F.lit(0.0))
 
 
+def team_name() -> Column:
+    """The line's team tag without case and outer white space; '' without a team."""
+    return F.coalesce(F.btrim(F.lower("resource_tags_user_team"), F.lit(" \t\r\n\v\f")), F.lit(""))
+
+
 def coverage_gap(lines: DataFrame, start: dt.date, as_of: dt.date) -> DataFrame:
     """Per account and service: on-demand spend that commitments valid on ``as_of`` do not cover.
 
@@ -61,13 +66,12 @@ def fee_allocation(lines: DataFrame) -> DataFrame:
     with its owner.
     """
     is_fee = F.col("line_item_line_item_type").isin(FEE_TYPES)
-    team = F.coalesce(F.btrim(F.lower("resource_tags_user_team"), F.lit(" \t\r\n\v\f")), F.lit(""))
     weight = F.greatest(_or_zero("pricing_public_on_demand_cost"), F.lit(0.0))
     rolled = (lines.filter((is_fee | F.col("line_item_line_item_type").isin(SP_COVERED, RI_DISCOUNTED))
                            & (C.commitment_arn() != ""))
               .groupBy(C.commitment_arn().alias("arn"), F.col("bill_billing_period_start_date").alias("billing_period"),
                        F.col("line_item_usage_account_id").alias("account_id"),
-                       F.when(is_fee, F.lit("")).otherwise(team).alias("team"), is_fee.alias("_is_fee"))
+                       F.when(is_fee, F.lit("")).otherwise(team_name()).alias("team"), is_fee.alias("_is_fee"))
               .agg(F.sum(F.when(is_fee, F.col("line_item_unblended_cost"))).alias("_fee"),
                    F.sum(F.when(is_fee, F.lit(0.0)).otherwise(weight)).alias("usage_cost")))
     commitment = Window.partitionBy("arn", "billing_period")
@@ -130,3 +134,33 @@ def backtest(saved: DataFrame, hourly: DataFrame, hours: int, discount_pct: floa
         ratio_pct(F.col("covered_spend") * keep, "commitment_cost").alias("utilization_pct"),
         ratio_pct("covered_spend", "_demand").alias("coverage_pct"),
         F.col("savings_amount").alias("promised_savings"))
+
+
+def chargeback_statement(lines: DataFrame) -> DataFrame:
+    """Every month's bill, divided among the accounts and teams that caused it.
+
+    Commitment fees go to those who used the commitment (:func:`fee_allocation`);
+    every other line is charged where it stands.  A month whose statement does
+    not add up to its bill is an error, not a result.
+    """
+    is_fee = F.col("line_item_line_item_type").isin(FEE_TYPES) & (C.commitment_arn() != "")
+    keys = ["billing_period", "account_id", "team"]
+    none = F.lit(0.0)
+    charged = (lines.groupBy(F.col("bill_billing_period_start_date").alias("billing_period"),
+                             F.col("line_item_usage_account_id").alias("account_id"), team_name().alias("team"))
+               .agg(F.coalesce(F.sum(F.when(~is_fee, F.col("line_item_unblended_cost"))), none).alias("direct_cost"),
+                    F.count_if(~is_fee).alias("_direct"), F.coalesce(F.sum("line_item_unblended_cost"), none).alias("_billed"))
+               .withColumn("commitment_cost", none).withColumn("_fees", F.lit(0)))
+    shared = fee_allocation(lines).select(
+        *keys, none.alias("direct_cost"), F.lit(0).alias("_direct"), none.alias("_billed"),
+        F.coalesce("allocated_cost", none).alias("commitment_cost"), F.lit(1).alias("_fees"))
+    statement = charged.unionByName(shared).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("direct_cost", "commitment_cost", "_billed")],
+        (F.sum("_direct") + F.sum("_fees")).alias("_rows")).withColumn("total_cost", F.col("direct_cost") + F.col("commitment_cost"))
+    bills = statement.groupBy("billing_period").agg(
+        (F.abs(F.sum("total_cost") - F.sum("_billed"))
+         <= 0.005 + 1e-9 * F.sum(F.abs("direct_cost") + F.abs("commitment_cost"))).alias("_complete"))
+    message = F.concat(F.lit("the statement does not add up to the bill of "), F.col("billing_period").cast("string"))
+    return (statement.filter("_rows > 0").join(bills, "billing_period")
+            .filter(F.when(F.col("_complete"), True).otherwise(F.raise_error(message).cast("boolean")))
+            .select(*keys, "direct_cost", "commitment_cost", "total_cost"))

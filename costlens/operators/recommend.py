@@ -50,7 +50,7 @@ def rank_of_level(n: int, discount_pct: float) -> int:
     return int(n * (100 - discount_pct) // 100) + 1
 
 
-def _bucket_index(window_start: dt.date, bucket_hours: int) -> Column:
+def bucket_index(window_start: dt.date, bucket_hours: int) -> Column:
     """Bucket of a line's usage start: whole hours since the window start
     (wall-clock arithmetic, independent of the session zone) over the
     bucket width."""
@@ -78,14 +78,14 @@ def _sum(series: Column) -> Column:
 
 def hourly_sp_eligible_spend(lines: DataFrame, window_start: dt.date, as_of: dt.date) -> DataFrame:
     """On-demand SP-eligible spend per account and hour of usage start."""
-    usage = _eligible_usage(lines, window_start, as_of)
+    usage = eligible_usage(lines, window_start, as_of)
     return usage.groupBy(
         F.col("line_item_usage_account_id").alias("account_id"),
         F.date_trunc("hour", "line_item_usage_start_date").cast("timestamp_ntz").alias("hour"),
     ).agg(F.sum("pricing_public_on_demand_cost").alias("spend"), F.count(F.lit(1)).alias("lines"))
 
 
-def _eligible_usage(lines: DataFrame, window_start: dt.date, as_of: dt.date) -> DataFrame:
+def eligible_usage(lines: DataFrame, window_start: dt.date, as_of: dt.date) -> DataFrame:
     return usage_start_in(lines, window_start, as_of).filter(
         (F.col("line_item_line_item_type") == USAGE) & sp_eligible()
         & F.col("line_item_usage_account_id").isNotNull())
@@ -94,13 +94,13 @@ def _eligible_usage(lines: DataFrame, window_start: dt.date, as_of: dt.date) ->
 def _bucket_series(usage: DataFrame, keys: list[Column], value: Column,
                    window_start: dt.date, bucket_hours: int) -> DataFrame:
     """Per key: ``xs`` = array of non-empty bucket sums (at most N)."""
-    buckets = usage.groupBy(*keys, _bucket_index(window_start, bucket_hours).alias("_b")).agg(
+    buckets = usage.groupBy(*keys, bucket_index(window_start, bucket_hours).alias("_b")).agg(
         F.sum(value).alias("_x"))
     key_names = [k for k in buckets.columns if k not in ("_b", "_x")]
     return buckets.groupBy(*key_names).agg(F.collect_list("_x").alias("xs"))
 
 
-def _size_sp(series: DataFrame, n: int, discount_pct: float, bucket_hours: int) -> DataFrame:
+def size_sp(series: DataFrame, n: int, discount_pct: float, bucket_hours: int) -> DataFrame:
     j = rank_of_level(n, discount_pct)
     keep = 1 - discount_pct / 100
     full = _filled(F.col("xs"), n)
@@ -117,11 +117,11 @@ def recommend_compute_sp(lines: DataFrame, as_of: dt.date, days: int = 60,
                          discount_pct: float = 25, bucket_hours: int = 24) -> DataFrame:
     """Hourly Compute Savings Plan commitment to buy per account."""
     window_start = as_of - dt.timedelta(days=days)
-    usage = _eligible_usage(lines, window_start, as_of)
+    usage = eligible_usage(lines, window_start, as_of)
     series = _bucket_series(usage, [F.col("line_item_usage_account_id").alias("account_id")],
                             F.col("pricing_public_on_demand_cost"), window_start, bucket_hours)
     n = bucket_count(days, bucket_hours)
-    return _size_sp(series, n, discount_pct, bucket_hours).select(
+    return size_sp(series, n, discount_pct, bucket_hours).select(
         "account_id", "hourly_commitment", "savings_amount", "savings_pct")
 
 
@@ -146,7 +146,7 @@ def recommend_family_sp(lines: DataFrame, as_of: dt.date, days: int = 60,
     series = _bucket_series(usage, keys, F.col("pricing_public_on_demand_cost"),
                             window_start, bucket_hours)
     n = bucket_count(days, bucket_hours)
-    return _size_sp(series, n, discount_pct, bucket_hours).select(
+    return size_sp(series, n, discount_pct, bucket_hours).select(
         "account_id", "instance_family", "hourly_commitment", "savings_amount", "savings_pct")
 
 
@@ -165,7 +165,7 @@ def recommend_ri(lines: DataFrame, as_of: dt.date, days: int = 60,
         "_match.engine", "line_item_usage_start_date", "line_item_usage_amount", "line_item_unblended_cost",
         "line_item_normalization_factor")
     keys = ["service", "account_id", "region", "instance_type", "engine"]
-    buckets = usage.groupBy(*keys, _bucket_index(window_start, bucket_hours).alias("_b")).agg(
+    buckets = usage.groupBy(*keys, bucket_index(window_start, bucket_hours).alias("_b")).agg(
         (F.sum("line_item_usage_amount") / bucket_hours).alias("_x"),
         F.sum("line_item_usage_amount").alias("_hours"),
         F.sum("line_item_unblended_cost").alias("_cost"),
@@ -205,10 +205,10 @@ def approx_compute_sp_level(lines: DataFrame, as_of: dt.date, days: int = 60,
     n = bucket_count(days, 1)
     j = rank_of_level(n, discount_pct)
     keep = 1 - discount_pct / 100
-    usage = _eligible_usage(lines, window_start, as_of)
+    usage = eligible_usage(lines, window_start, as_of)
     hourly = usage.groupBy(
         F.col("line_item_usage_account_id").alias("account_id"),
-        _bucket_index(window_start, 1).alias("_b")).agg(
+        bucket_index(window_start, 1).alias("_b")).agg(
         F.sum("pricing_public_on_demand_cost").alias("_x"))
     grid = (hourly.select("account_id").distinct()
             .select("account_id", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_b")))

@@ -10,6 +10,8 @@ Layout under one table root (any Hadoop-compatible URI):
 * ``deliveries/``  one row per delivery seen in each batch (its
                    delivered_at and input/quarantined row counts),
                    partitioned by ``_batch_id``.
+* ``files/``       row count and content checksum of each delivery's part in
+                   every loaded file, partitioned by ``_batch_id``.
 
 A batch of incoming rows is applied per (payer, billing period):
 
@@ -23,9 +25,9 @@ A batch of incoming rows is applied per (payer, billing period):
 Decisions depend only on batches with a smaller id, and every write of a
 batch is keyed by its id, so re-running a batch (after a crash, or re-running
 a load on the same input) reproduces the same table: loads are idempotent
-and a restarted stream neither loses nor double counts rows.  Readers also
-keep only each period's newest delivery, so a period whose newest delivery
-has no valid row cannot expose older rows.
+and a restarted stream neither loses nor double counts rows.  A period whose
+newest delivery has no valid row holds a single marker row without a line id,
+which takes the place of the older rows and which readers leave out.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from costlens.operators.checksums import content_checksum
 from costlens.operators.quality import QUARANTINE_COLUMNS, rejection_reason
 from costlens.session import stored
 from costlens.sources.tables import BILLING_COLUMNS, BILLING_SCHEMA, LINE_KEY
@@ -72,7 +75,13 @@ DELIVERIES_SCHEMA = T.StructType([
     T.StructField("rows_in", T.LongType()), T.StructField("rows_quarantined", T.LongType()),
     T.StructField("_batch_id", T.LongType())])
 
-SCHEMAS = {"lines": LINES_SCHEMA, "quarantine": QUARANTINE_SCHEMA, "deliveries": DELIVERIES_SCHEMA}
+FILES_SCHEMA = T.StructType([
+    T.StructField("billing_period", T.DateType()), T.StructField("payer_id", T.StringType()),
+    T.StructField("assembly_id", T.StringType()), T.StructField("rows", T.LongType()),
+    T.StructField("checksum", T.StringType()), T.StructField("_batch_id", T.LongType())])
+
+SCHEMAS = {"lines": LINES_SCHEMA, "quarantine": QUARANTINE_SCHEMA, "deliveries": DELIVERIES_SCHEMA,
+           "files": FILES_SCHEMA}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -89,7 +98,8 @@ def _read(spark: SparkSession, root: str, part: str) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
     try:
-        return spark.read.schema(SCHEMAS[part]).option("basePath", path).parquet(path)
+        found = spark.read.schema(SCHEMAS[part]).option("basePath", path).parquet(path)
+        return found.filter("identity_line_item_id IS NOT NULL") if part == "lines" else found
     except AnalysisException:
         return None
 
@@ -146,15 +156,22 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, validate: bool = Tru
             "_mode", F.when(F.col("_prior").isNull() | (mine > F.col("_prior")), "replace")
             .when(mine == F.col("_prior"), "extend")).drop("_prior")
     # one row per payer and billing period, fixed before anything of this batch is written
-    winners = stored(decisions.filter(F.col("_mode").isNotNull()).select(*DELIVERY_COLUMNS, "_mode"),
-                     "ingest-decisions")
-    chosen = rows.join(winners, DELIVERY_COLUMNS, "inner")
+    rejected = stats.filter("rows_in = rows_quarantined").select(*DELIVERY_COLUMNS, F.lit(True).alias("_rejected"))
+    winners = stored(decisions.filter(F.col("_mode").isNotNull()).join(rejected, DELIVERY_COLUMNS, "left")
+                     .select(*DELIVERY_COLUMNS, "_mode", "_rejected"), "ingest-decisions")
+    chosen = rows.join(winners.drop("_rejected"), DELIVERY_COLUMNS, "inner")
     valid = (chosen.filter(F.col("_reason").isNull())
              .select(*BILLING_COLUMNS, *PARTITION_COLUMNS, "_mode").distinct()
              .withColumn("_batch_id", F.lit(batch_id).cast("bigint")))
     lines_path = f"{root}/lines"
     replace = valid.filter(F.col("_mode") == "replace").drop("_mode")
 
+    # where a newer delivery has no valid row, a marker replaces the period's older rows
+    markers = (winners.filter("_rejected AND _mode = 'replace'")
+               .select(*[F.col(f.name) if f.name in DELIVERY_COLUMNS
+                         else F.lit(batch_id if f.name == "_batch_id" else None).cast(f.dataType).alias(f.name)
+                         for f in LINES_SCHEMA]))
+
     def extension(again: bool) -> DataFrame:
         """Rows that extend periods; without those that this batch has written before unless ``again``."""
         new = valid.filter(F.col("_mode") == "extend").drop("_mode")
@@ -162,7 +179,7 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, validate: bool = Tru
         if existing is None:
             return new
         held = existing.select(*PARTITION_COLUMNS, *LINE_KEY, "_batch_id").join(
-            winners.filter(F.col("_mode") == "extend").drop("_mode"), DELIVERY_COLUMNS, "left_semi")
+            winners.filter(F.col("_mode") == "extend"), DELIVERY_COLUMNS, "left_semi")
         if again:
             held = held.filter(F.col("_batch_id") < batch_id)
         return new.join(held.drop("_batch_id"), PARTITION_COLUMNS + LINE_KEY, "left_anti")
@@ -170,7 +187,7 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, validate: bool = Tru
     # Extensions read the table, so they go first: replacing removes files.
     (_spread(extension(again=False), PARTITION_COLUMNS).write.mode("append")
      .option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*PARTITION_COLUMNS).parquet(lines_path))
-    _write_overwrite(_spread(replace, PARTITION_COLUMNS), lines_path, PARTITION_COLUMNS)
+    _write_overwrite(_spread(replace.unionByName(markers), PARTITION_COLUMNS), lines_path, PARTITION_COLUMNS)
     added = replace.unionByName(extension(again=True))
 
     quarantined = (chosen.filter(F.col("_reason").isNotNull())
@@ -224,7 +241,7 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
             [], "payer_id string, billing_period timestamp_ntz, assembly_id string, "
                 "delivered_at timestamp_ntz, rows_delivered bigint, rows_loaded bigint, "
                 "rows_quarantined bigint, unblended_cost double")
-    counts = seen.join(applied.select(*DELIVERY_COLUMNS), DELIVERY_COLUMNS, "left_semi").groupBy(
+    counts = seen.join(applied, [*DELIVERY_COLUMNS, "delivered_at"], "left_semi").groupBy(
         *DELIVERY_COLUMNS).agg(F.sum("rows_in").alias("rows_delivered"),
                                F.sum("rows_quarantined").alias("rows_quarantined"))
     out = applied.join(counts, DELIVERY_COLUMNS, "left")
@@ -247,26 +264,31 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_deliveries(batch: DataFrame, root: str, validate: bool = True) -> None:
-    """Apply one load of whole deliveries to the table under ``root``.
-
-    Each load gets the next batch id, so it sees all earlier ones.  Deliveries
-    that the table has already seen in full are left out: loading the same
-    files again changes nothing.  A load that broke off is repeated under the
-    same id, as its deliveries are recorded last.
+    """Apply one load of delivered files to the table under ``root``.
+
+    ``batch`` holds the rows as read, so that each row's file is known.  What a
+    file holds of a delivery is left out if an earlier load had a file with
+    exactly that content: loading the same files again changes nothing, while
+    further files of a delivery and corrected ones count.  Each load gets the
+    next batch id, so it sees all earlier ones.  A load that broke off is
+    repeated under the same id, as its deliveries are recorded last.
     """
     spark = batch.sparkSession
-    seen = _read(spark, root, "deliveries")
-    batch_id = 0
-    if seen is not None:
-        batch_id = (seen.agg(F.max("_batch_id")).first()[0] or 0) + 1
-        known = seen.groupBy(*DELIVERY_COLUMNS).agg(F.sum("rows_in").alias("_rows"))
-        counts = _with_partitions(batch).groupBy(*DELIVERY_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
-        fresh = stored(counts.join(known, [*DELIVERY_COLUMNS, "_rows"], "left_anti").select(*DELIVERY_COLUMNS),
-                       "ingest-fresh")
-        if fresh.isEmpty():
-            return
-        batch = _with_partitions(batch).join(fresh, DELIVERY_COLUMNS, "left_semi").select(*batch.columns)
-    apply_batch(batch, batch_id, root, validate=validate)
+    seen, files = _read(spark, root, "deliveries"), _read(spark, root, "files")
+    batch_id = 0 if seen is None else (seen.agg(F.max("_batch_id")).first()[0] or 0) + 1
+    rows = _with_partitions(batch.withColumn("_file", F.input_file_name()))
+    parts = rows.groupBy(*DELIVERY_COLUMNS, "_file").agg(
+        F.count(F.lit(1)).alias("rows"), content_checksum(BILLING_COLUMNS).alias("checksum"))
+    if files is not None:
+        known = files.filter(F.col("_batch_id") < batch_id)
+        parts = parts.join(known, [*DELIVERY_COLUMNS, "rows", "checksum"], "left_anti")
+    fresh = stored(parts, "ingest-fresh")
+    if fresh.isEmpty():
+        return
+    _write_overwrite(fresh.drop("_file").withColumn("_batch_id", F.lit(batch_id).cast("bigint")),
+                     f"{root}/files", ["_batch_id"])
+    new = rows.join(fresh.select(*DELIVERY_COLUMNS, "_file"), [*DELIVERY_COLUMNS, "_file"], "left_semi")
+    apply_batch(new.select(*batch.columns), batch_id, root, validate=validate)
 
 
 def billing_ingest(spark: SparkSession, source_path: str, root: str) -> DataFrame:

@@ -52,7 +52,7 @@ RI_RECOMMENDATION_DOC = _struct(
 SAVINGS_PLAN_DOC = _struct(
     savingsPlans=T.ArrayType(_struct(
         savingsPlanArn=S, commitment=S, state=S, start=S, end=S, savingsPlanType=S,
-        paymentOption=S)))
+        paymentOption=S, ec2InstanceFamily=S)))
 
 
 def number(c: Column) -> Column:
@@ -141,14 +141,14 @@ def ri_recommendation_all_terms(responses: DataFrame) -> DataFrame:
         "term", "payment", *_ri_detail_columns(F.col("d")))
 
 
-def savings_plan_listing(responses: DataFrame) -> DataFrame:
-    """One typed row per plan of each saved listing page."""
+def _listed_plans(responses: DataFrame, *more: str) -> DataFrame:
+    """One typed row per plan of each saved listing page, with the response columns ``more``."""
     doc = _doc(SAVINGS_PLAN_DOC)
     exploded = responses.select(
-        "response_id", F.posexplode(doc["savingsPlans"]).alias("plan_index", "p"))
+        "response_id", *more, F.posexplode(doc["savingsPlans"]).alias("plan_index", "p"))
     p = F.col("p")
     return exploded.select(
-        "response_id", F.col("plan_index").cast("int").alias("plan_index"),
+        "response_id", *more, F.col("plan_index").cast("int").alias("plan_index"),
         p["savingsPlanArn"].alias("arn"),
         F.regexp_extract(p["savingsPlanArn"], r"::(.*?):savingsplan/", 1).alias("_acct"),
         number(p["commitment"]).alias("commitment"),
@@ -156,10 +156,24 @@ def savings_plan_listing(responses: DataFrame) -> DataFrame:
         p["paymentOption"].alias("payment_option"),
         parse_iso_utc(p["start"]).alias("start_time"),
         parse_iso_utc(p["end"]).alias("end_time"),
-    ).select("response_id", "plan_index", "arn",
+        F.nullif(p["ec2InstanceFamily"], F.lit("")).alias("instance_family"),
+    ).select("response_id", *more, "plan_index", "arn",
              F.when(F.col("arn").contains(":savingsplan/") & F.col("arn").contains("::"),
                     F.col("_acct")).alias("account_id"),
-             "commitment", "state", "plan_type", "payment_option", "start_time", "end_time")
+             "commitment", "state", "plan_type", "payment_option", "start_time", "end_time", "instance_family")
+
+
+def savings_plan_listing(responses: DataFrame) -> DataFrame:
+    """One typed row per plan of each saved listing page."""
+    return _listed_plans(responses).drop("instance_family")
+
+
+def latest_plans(responses: DataFrame) -> DataFrame:
+    """The last saved entry of each Savings Plan, with its instance family (NULL for plans of any family)."""
+    order = ["fetched_at", "response_id", "plan_index"]
+    entries = _listed_plans(responses, "fetched_at").filter("arn IS NOT NULL")
+    last = F.max_by(F.struct(*[c for c in entries.columns if c != "arn"]), F.struct(*order))
+    return entries.groupBy("arn").agg(last.alias("_last")).select("arn", "_last.*").drop(*order)
 
 
 def sp_commitment_by_account(listing: DataFrame) -> DataFrame:

@@ -77,13 +77,15 @@ def read_contributions(spark: SparkSession, root: str, name: str) -> DataFrame |
 def start_billing_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
                          validate: bool = True,
                          contributions: dict[str, Contribution] | None = None,
+                         after_batch: Callable[[SparkSession, int], None] | None = None,
                          available_now: bool = True, max_files_per_trigger: int | None = None,
                          processing_time: str | None = None):
     """Start the stream that maintains the billing table under ``root``.
 
     With ``available_now`` the query processes everything present and stops
     (scheduled runs); otherwise it runs continuously, triggering every
-    ``processing_time``.
+    ``processing_time``.  ``after_batch`` runs once a batch and its
+    contributions are stored, and again if the batch is repeated.
     """
     contributions = contributions or {}
 
@@ -91,6 +93,8 @@ def start_billing_stream(spark: SparkSession, source: str, root: str, checkpoint
         added = apply_batch(batch, batch_id, root, validate=validate)
         for name, fn in contributions.items():
             write_contribution(added, batch_id, root, name, fn)
+        if after_batch:
+            after_batch(batch.sparkSession, batch_id)
 
     writer = (read_billing_stream(spark, source, max_files_per_trigger).writeStream
               .foreachBatch(on_batch).option("checkpointLocation", checkpoint))

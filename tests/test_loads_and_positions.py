@@ -41,6 +41,34 @@ def test_loads_add_up_and_repeats_change_nothing(spark):
                   .select("identity_line_item_id").collect()) == ["a", "b", "c"]
 
 
+def test_further_and_corrected_files_of_a_delivery_count(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    files = {"one": delivery(spark, 5, "may", 20, ["a", "b"]), "two": delivery(spark, 5, "may", 20, ["c", "d"]),
+             "corrected": delivery(spark, 5, "may", 22, ["a", "b"]).withColumn("line_item_unblended_cost", F.lit(7.0))}
+    for name, df in files.items():
+        df.write.parquet(f"{folder}/{name}")
+    load = lambda name: ingest.billing_ingest(spark, f"{folder}/{name}", f"{folder}/table")
+    for name, rows in (("one", 2), ("two", 4), ("one", 4), ("two", 4)):  # as many rows, other content
+        load(name)
+        assert loaded(spark, f"{folder}/table") == [(5, "may", rows, rows)]
+    load("corrected")
+    summary = load("one").collect()
+    assert [(r.rows_delivered, r.rows_loaded, r.unblended_cost) for r in summary] == [(2, 2, 14.0)]
+
+
+def test_a_rejected_delivery_leaves_no_older_rows(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    delivery(spark, 5, "early", 10, ["a"]).write.parquet(f"{folder}/early")
+    (delivery(spark, 5, "final", 20, ["b", "c"]).withColumn("line_item_usage_account_id", F.lit(None).cast("string"))
+     .write.parquet(f"{folder}/final"))
+    for name in ("early", "final", "final"):
+        summary = ingest.billing_ingest(spark, f"{folder}/{name}", f"{folder}/table").collect()
+    assert [(r.assembly_id, r.rows_delivered, r.rows_loaded, r.rows_quarantined) for r in summary] == [("final", 2, 0, 2)]
+    held = spark.read.parquet(f"{folder}/table/lines")
+    assert held.filter("identity_line_item_id IS NOT NULL").isEmpty()
+    assert ingest.read_current_table(spark, f"{folder}/table").isEmpty()
+
+
 def test_one_batch_may_replace_a_period_and_extend_others(spark):
     root = tempfile.mkdtemp(prefix="run-")
     first = delivery(spark, 4, "apr", 20, ["a"]).unionByName(delivery(spark, 5, "may", 20, ["b"])).unionByName(
