@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlens.llm.arrays import LOWER, NOT_SPACE, spaced_words, text_slices
-from costlens.llm.components import components
+from costlens.llm.components import components, connecting
 from costlens.llm.tables import stored
 
 #: Bits in which linked fingerprints may differ.
@@ -64,20 +64,6 @@ def _fingerprints_of(n: int, seed: int):
     return run
 
 
-def connecting(x: np.ndarray, y: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect the same of ``n`` places as the links (x, y), at most one per place."""
-    label = np.arange(n)  # smallest place reachable
-    while True:
-        low, before = np.minimum(label[x], label[y]), label.copy()
-        np.minimum.at(label, x, low)
-        np.minimum.at(label, y, low)
-        label = label[label]
-        if (label == before).all():
-            break
-    moved = np.flatnonzero(label != np.arange(n))
-    return moved, label[moved]
-
-
 def near_pairs(prints: np.ndarray, group: np.ndarray, distance: int = DISTANCE) -> tuple[np.ndarray, np.ndarray]:
     """Links between fingerprints of one group with ``distance`` differing bits or fewer, as far as they connect something."""
     table = np.bitwise_count(prints[:, None] ^ PIVOTS).astype(np.int8)

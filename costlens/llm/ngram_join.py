@@ -10,10 +10,14 @@ are the signatures: similar sets share one, for certain.  Of the groups a set
 uses only as many as the argument needs, the fullest ones, so that signatures
 always hold several n-grams.
 
-Documents that share signatures form families, and within a family the exact
-similarities are computed in blocks of bounded size.  Documents with equal
-sets are one vertex throughout.  Only links that connect something are kept,
-never all pairs, and components of links are the result.
+Documents that share signatures form families.  Within a family, short sketches
+are compared first: a sketch says of each class of n-grams whether the set has
+an odd number of them, and n differences between two sets change n classes at
+most.  Sets whose sketches differ too much cannot be linked, which leaves small
+families, and only their sets are sent and compared exactly.  Both comparisons
+go in blocks of bounded size.  Documents with equal sets are one vertex
+throughout.  Only links that connect something are kept, never all pairs, and
+components of links are the result.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlens.llm.arrays import LOWER, NOT_SPACE, joined, mixed, span_hashes, text_slices, word_spans
-from costlens.llm.components import components
+from costlens.llm.components import components, connecting
 from costlens.llm.tables import stored
 
 #: Sizes of one band differ by this factor at most.
@@ -36,6 +40,10 @@ BAND = 1.4
 LAYOUTS = ((0.9, 3, 1), (0.0, 1, 0))
 #: Documents and n-grams of a family that one task compares with as many others.
 BLOCK_DOCUMENTS, BLOCK_GRAMS = 1000, 1_000_000
+#: The same for sketches, which are far shorter.
+SKETCH_DOCUMENTS, SKETCH_GRAMS = 4000, 16_000_000
+#: Sketch words that a comparison of sketches works on at once.
+SKETCH_WORDS = 2_000_000
 #: n-grams that a comparison holds as matrix columns at once.
 COLUMNS = 2048
 #: Sets whose signatures a task remembers having sent.
@@ -123,17 +131,33 @@ def signatures(bounds: np.ndarray, grams: np.ndarray, similarity: float) -> tupl
     return np.concatenate(out_set), np.concatenate(out_sig).view(np.int64)
 
 
+def sketches(bounds: np.ndarray, grams: np.ndarray) -> list[bytes]:
+    """For each set and class of n-grams: whether it holds an odd number of them, two to four classes per n-gram.
+
+    The number of classes is 64 times a power of two, so a longer sketch folds into a shorter one.
+    """
+    size = np.diff(bounds)
+    classes = 64 << np.ceil(np.log2(np.maximum(size / 32, 1))).astype(np.int64)
+    ends = np.cumsum(classes)
+    place = (grams >> np.uint64(8)) & np.repeat(classes - 1, size).astype(np.uint64)
+    odd = np.zeros(classes.sum(), np.uint8)
+    np.bitwise_xor.at(odd, place.astype(np.int64) + np.repeat(ends - classes, size), 1)
+    packed = np.packbits(odd).tobytes()
+    return [packed[a:b] for a, b in zip(((ends - classes) // 8).tolist(), (ends // 8).tolist())]
+
+
 def _sizes_of(n: int):
     def run(batches):
         for batch in batches:
-            size, digest = [], []
+            size, digest, sketch = [], [], []
             for _, bounds, grams in gram_sets(batch.column("text"), n):
                 size.append(np.diff(bounds))
                 digest.append(set_digests(bounds, grams))
+                sketch += sketches(bounds, grams)
             if size:
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(np.concatenate(size)), pa.array(np.concatenate(digest))],
-                    ["doc_id", "n_shingles", "digest"])
+                    [batch.column("doc_id"), pa.array(np.concatenate(size)), pa.array(np.concatenate(digest)),
+                     pa.array(sketch, pa.binary())], ["doc_id", "n_shingles", "digest", "sketch"])
     return run
 
 
@@ -172,12 +196,27 @@ def _share_a_signature(batches):
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
-def _links(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
-           percent: int) -> list[tuple[int, int]]:
-    """Links between the sets ``left`` and the sets ``right`` that connect all that are linked."""
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    grams, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+def _near_sketches(sizes: np.ndarray, data: list[bytes], left: np.ndarray, right: np.ndarray,
+                   percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Connecting links between the sets ``left`` and ``right`` whose sketches leave them a chance to be similar."""
+    length = min(map(len, data))
+    words = np.stack([np.bitwise_xor.reduce(np.frombuffer(d, np.uint64).reshape(-1, length // 8), axis=0) for d in data])
+    x, y = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    step = max(1, SKETCH_WORDS // (len(right) * words.shape[1] + 1))
+    for lo in range(0, len(left), step):
+        some = left[lo:lo + step]
+        differ = np.bitwise_count(words[some][:, None] ^ words[right]).sum(axis=2, dtype=np.int64)
+        near = (100 + percent) * differ <= (100 - percent) * (sizes[some][:, None] + sizes[right])
+        i, j = np.nonzero(near)
+        x, y = connecting(np.concatenate([x, some[i]]), np.concatenate([y, right[j]]), len(data))
+    return x, y
+
+
+def _similar_sets(sizes: np.ndarray, data: list[bytes], left: np.ndarray, right: np.ndarray,
+                  percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Connecting links between the sets ``left`` and ``right`` that are similar."""
+    grams, column, seen = np.unique(np.frombuffer(b"".join(data), np.uint64), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(data)), sizes)
     shared = seen[column] > 1
     owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
     common = np.zeros((len(left), len(right)), np.float32)
@@ -185,57 +224,70 @@ def _links(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.
     owner, column = owner[order], column[order]
     for lo in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
         a, b = np.searchsorted(column, [lo, lo + COLUMNS])
-        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds = np.zeros((len(data), COLUMNS), np.float32)
         holds[owner[a:b], column[a:b] - lo] = 1
         common += holds[left] @ holds[right].T
-    linked = 100 * common >= percent * (sizes[left][:, None] + sizes[right][None] - common)
-    x, y = np.nonzero(linked)
-    x, y = left[x], right[y]
-    label = np.arange(len(sets))  # smallest place reachable
-    while True:
-        low = np.minimum(label[x], label[y])
-        before = label.copy()
-        np.minimum.at(label, x, low)
-        np.minimum.at(label, y, low)
-        label = label[label]
-        if (label == before).all():
-            break
-    joined_to = np.flatnonzero(label != np.arange(len(sets)))
-    return [(int(ids[i]), int(ids[label[i]])) for i in joined_to]
-
-
-def _compare(percent: int):
-    """mapInArrow function over sets sorted by the comparison (``task``) they take part in."""
-    def links(rows: dict[str, list]):
-        side = np.array(rows["side"])
-        sets = [np.frombuffer(g, np.uint64) for g in rows["grams"]]
-        left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
-        return _links(np.array(rows["digest"]), sets, left, right, percent)
+    x, y = np.nonzero(100 * common >= percent * (sizes[left][:, None] + sizes[right] - common))
+    return connecting(left[x], right[y], len(data))
+
+
+def _compare(links, percent: int):
+    """mapInArrow function over rows sorted by the comparison (``task``) they take part in."""
+    names = ["digest", "side", "n", "data"]
+
+    def linked(rows: dict[str, list]) -> pa.RecordBatch:
+        ids, side = np.array(rows["digest"], np.int64), np.array(rows["side"])
+        x, y = links(np.array(rows["n"], np.int64), rows["data"], np.flatnonzero(side != 1), np.flatnonzero(side != 0), percent)
+        return pa.RecordBatch.from_arrays([pa.array(ids[x]), pa.array(ids[y])], ["a", "b"])
 
     def run(batches):
-        held: dict[str, list] = {"digest": [], "side": [], "grams": []}
+        held: dict[str, list] = {k: [] for k in names}
         task = None
         for batch in batches:
-            found = []
             tasks = batch.column("task").to_numpy()
             cuts = [0, *(np.flatnonzero(tasks[1:] != tasks[:-1]) + 1).tolist(), len(tasks)]
             for a, b in zip(cuts, cuts[1:]):
                 if b > a:
-                    if tasks[a] != task and task is not None:
-                        found += links(held)
-                        held = {k: [] for k in held}
+                    if tasks[a] != task and len(held["digest"]) > 1:
+                        yield linked(held)
+                    if tasks[a] != task:
+                        held = {k: [] for k in names}
                     task = tasks[a]
-                    for k in held:
+                    for k in names:
                         held[k] += batch.column(k)[a:b].to_pylist()
-            yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.int64()),
-                                              pa.array([y for _, y in found], pa.int64())], ["a", "b"])
-        if task is not None:
-            found = links(held)
-            yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.int64()),
-                                              pa.array([y for _, y in found], pa.int64())], ["a", "b"])
+        if len(held["digest"]) > 1:
+            yield linked(held)
     return run
 
 
+def _in_blocks(members: DataFrame, percent: int, documents: int, grams: int) -> DataFrame:
+    """Divide each family of ``members`` by size, and that into ``blocks``; sets without company are left out.
+
+    Similar sets have sizes of the same or of neighbouring classes, so each set
+    joins the part of its own class and that of the next one.
+    """
+    size_class = F.floor(F.log("n") / (math.log(100 / percent) * 1.0001))
+    members = members.withColumn("family", F.explode(F.array(
+        F.xxhash64("family", size_class), F.xxhash64("family", size_class + 1))))
+    blocks = (members.groupBy("family").agg(F.count(F.lit(1)).alias("_sets"), F.greatest(
+        F.ceil(F.count(F.lit(1)) / documents), F.ceil(F.sum("n") / grams)).cast("int").alias("blocks"))
+        .filter("_sets > 1").drop("_sets"))
+    return members.join(blocks, "family")
+
+
+def _compared(members: DataFrame, links, percent: int) -> DataFrame:
+    """Links ``a, b`` from comparing all blocks of each family: ``family, blocks, digest, n, data``.
+
+    Every set meets each block of its family once: (family, lower block, higher block) is one comparison.
+    """
+    own = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
+    return (members.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select(F.xxhash64("family", F.least("_own", "_other"), F.greatest("_own", "_other")).alias("task"),
+                    F.when(F.col("_own") == F.col("_other"), 2).when(F.col("_own") < F.col("_other"), 0)
+                    .otherwise(1).alias("side"), "digest", "n", "data")
+            .repartition("task").sortWithinPartitions("task").mapInArrow(_compare(links, percent), "a bigint, b bigint"))
+
+
 def _sets_of(n: int):
     def run(batches):
         for batch in batches:
@@ -243,9 +295,8 @@ def _sets_of(n: int):
             for _, bounds, grams in gram_sets(batch.column("text"), n):
                 digest += set_digests(bounds, grams).tolist()
                 out += [grams[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-            sets = pa.RecordBatch.from_arrays(
-                [batch.column("digest"), batch.column("family"), batch.column("blocks"), pa.array(out, pa.binary())],
-                ["digest", "family", "blocks", "grams"])
+            names = ["digest", "n", "family", "blocks"]
+            sets = pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(out, pa.binary())], [*names, "data"])
             # another text under the same id is not the one that stands for the set
             yield sets.filter(pa.array(np.array(digest, np.int64) == batch.column("digest").to_numpy()))
     return run
@@ -261,33 +312,22 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     equal sets.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("bigint"))
-    sized = stored(docs.mapInArrow(_sizes_of(n), "doc_id bigint, n_shingles bigint, digest bigint"), "ngram-sizes")
+    sized = stored(docs.mapInArrow(_sizes_of(n), "doc_id bigint, n_shingles bigint, digest bigint, sketch binary"),
+                   "ngram-sizes")
     shared = (docs.select("text").mapInArrow(_signatures_of(n, percent / 100), "sig bigint, digest bigint")
               .repartition("sig").sortWithinPartitions("sig", "digest")
               .mapInArrow(_share_a_signature, "a bigint, b bigint"))
     families = components(shared, "ngram-families").withColumnsRenamed({"id": "digest", "component": "family"})
-    members = (sized.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-               .join(families, "digest"))
-    # Similar sets have sizes of the same or of neighbouring classes, so a family is divided by size: each set
-    # joins the part of its own class and that of the next one.
-    size_class = F.floor(F.log("n") / (math.log(100 / percent) * 1.0001))
-    members = members.withColumn("family", F.explode(F.array(
-        F.xxhash64("family", size_class), F.xxhash64("family", size_class + 1))))
-    blocks = members.groupBy("family").agg(F.count(F.lit(1)).alias("_sets"), F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_GRAMS)).cast("int").alias("blocks")).filter("_sets > 1")
-    members = stored(members.join(blocks, "family").select("doc_id", "digest", "family", "blocks"), "ngram-members")
-    # every set meets each block of its family once: (family, lower block, higher block) is one comparison
-    block = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
-    meets = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    sets = sized.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
+                                       F.first("sketch").alias("data"))
+    near = _compared(_in_blocks(sets.join(families, "digest"), percent, SKETCH_DOCUMENTS, SKETCH_GRAMS),
+                     _near_sketches, percent)
+    families = components(near, "ngram-sketches").withColumnsRenamed({"id": "digest", "component": "family"})
+    members = stored(_in_blocks(sets.drop("data").join(families, "digest"), percent, BLOCK_DOCUMENTS, BLOCK_GRAMS),
+                     "ngram-members")
     # members grow with the corpus, so they are never sent to every task
-    links = (docs.join(members.hint("merge"), "doc_id").select("digest", "family", "blocks", "text")
-             .mapInArrow(_sets_of(n), "digest bigint, family bigint, blocks int, grams binary")
-             .withColumn("_own", block).withColumn("_other", meets)
-             .select(F.xxhash64("family", F.least("_own", "_other"), F.greatest("_own", "_other")).alias("task"),
-                     F.when(F.col("_own") == F.col("_other"), 2).when(F.col("_own") < F.col("_other"), 0)
-                     .otherwise(1).alias("side"), "digest", "grams")
-             .repartition("task").sortWithinPartitions("task")
-             .mapInArrow(_compare(percent), "a bigint, b bigint"))
+    links = _compared(docs.join(members.hint("merge"), "doc_id").select("digest", "n", "family", "blocks", "text").mapInArrow(
+        _sets_of(n), "digest bigint, n bigint, family bigint, blocks int, data binary"), _similar_sets, percent)
     linked = components(links, "ngram-links").withColumnRenamed("id", "digest")
     classes = (sized.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("_least"))
                .join(linked, "digest", "left").withColumn("component", F.coalesce("component", "digest")))
@@ -296,3 +336,22 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     return (sized.join(named, "digest", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id")))
+
+
+def without_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, with their columns, less all but one of each group of near copies.
+
+    The smallest ``doc_id`` of a group stays.  Of rows that share an id one
+    stays, whatever their texts; rows without an id go if a row with one is a
+    near copy, and of equal texts among them one stays.  Texts without words
+    are no near copies of each other.
+    """
+    # rows without an id are named by their text, behind all others
+    by_text = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col("doc_id").cast("bigint"), by_text).alias("key"))
+    repeated = keyed.groupBy("key").count().filter("count > 1").select("key")
+    one_each = keyed.join(repeated, "key", "left_semi").groupBy("key").agg(F.min_by("row", F.xxhash64("row")).alias("row"))
+    rows = keyed.join(repeated, "key", "left_anti").select("key", "row").unionByName(one_each)
+    groups = similar_documents(rows.select(F.col("key").alias("doc_id"), "row.text"), n, percent)
+    copies = groups.filter("component_id != doc_id").select(F.col("doc_id").alias("key"))
+    return rows.join(copies, "key", "left_anti").select("row.*")

@@ -91,10 +91,34 @@ def test_ngram_join_equals_all_pairs(spark, texts, n, percent):
 
 def test_comparison_in_blocks_finds_the_same_links(spark, texts, monkeypatch):
     whole = rows_by_id(ngram_join.similar_documents(table(spark, texts)))
-    monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", 4)
+    for name in ("BLOCK_DOCUMENTS", "SKETCH_DOCUMENTS"):
+        monkeypatch.setattr(ngram_join, name, 4)
+    monkeypatch.setattr(ngram_join, "SKETCH_WORDS", 20)
     assert rows_by_id(ngram_join.similar_documents(table(spark, texts))) == whole
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(4)
+    for size in (1, 20, 33, 400, 5000):
+        pool = np.sort(rng.integers(0, 2**63, 2 * size, dtype=np.uint64))
+        a, b = pool[rng.random(len(pool)) < 0.6], pool[rng.random(len(pool)) < 0.6]
+        data = ngram_join.sketches(np.array([0, len(a), len(a) + len(b)]), np.concatenate([a, b]))
+        short = min(map(len, data))
+        x, y = (np.bitwise_xor.reduce(np.frombuffer(d, np.uint8).reshape(-1, short), axis=0) for d in data)
+        assert np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(a, b))
+
+
+def test_one_document_of_each_group_of_near_copies_stays(spark):
+    words = [f"w{i}" for i in range(100)]
+    text, near, other = " ".join(words), " ".join(words[:95]), " ".join(words[::-1])
+    rows = [(1, other), (1, other), (2, text), (3, near), (3, near), (None, near), (None, "alone"), (None, "alone"),
+            (4, "alone"), (5, None), (6, ""), (7, "new")]
+    docs = spark.createDataFrame([(i, t, "k", 1) for i, t in rows], "doc_id bigint, text string, key string, row int")
+    kept = ngram_join.without_near_copies(docs)
+    assert kept.schema == docs.schema
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 4, 5, 6, 7]
+
+
 def test_benchmark_passages_equal_a_scan(spark, texts):
     items = [(3, texts[8]), (20, "KORAN,tisel"), (100, texts[8] + " more"), (7, None), (8, "..."), (None, texts[5])]
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
