@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from costlens.llm import decontaminate, mixing, ngram_join, quality, tokens
 from costlens.llm.tables import read_table, stored
@@ -22,10 +21,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group linked by a similarity of 0.8 on five-word sequences."""
-    groups = ngram_join.similar_documents(docs, n=5, percent=80)
-    others = groups.filter("component_id != doc_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(others, docs["doc_id"] == others["_id"], "left_anti")
+    """Keep one document of each group linked by a similarity of 0.8 on five-word sequences."""
+    return ngram_join.without_near_copies(docs, n=5, percent=80)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
