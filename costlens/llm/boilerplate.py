@@ -21,11 +21,14 @@ from costlens.llm.tables import stored
 LG_K = 9
 #: Standard errors around the threshold within which sites are counted exactly.
 MARGIN = 4.0
+#: Characters that do not count at either end of a line.
+WHITE_SPACE = " \t\r\v\f\u00a0\u2003\u3000\ufeff"
 
 
 def _lines(docs: DataFrame) -> Column:
     """Hash of each line without its outer white space; NULL for blank lines."""
-    return F.transform(F.split("text", "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+    bare = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    return F.transform(bare, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
 def boilerplate_lines(docs: DataFrame, min_sites: int) -> DataFrame:
@@ -35,7 +38,6 @@ def boilerplate_lines(docs: DataFrame, min_sites: int) -> DataFrame:
     """
     lines = (docs.filter("source IS NOT NULL").select("source", F.explode(F.array_distinct(_lines(docs))).alias("line"))
              .filter("line IS NOT NULL"))
-    # a line that a task sees on one site only needs no sketch until it meets another site
     error = MARGIN * 1.04 / math.sqrt(2**LG_K)
     sketched = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("source", F.lit(LG_K))).alias("_about"))
     spread = stored(sketched.filter(F.col("_about") >= min_sites * (1 - error)), "line-sites")

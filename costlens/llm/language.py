@@ -154,8 +154,10 @@ def identify_language(docs: DataFrame, folds: int = 4, held_out: int = 2) -> Dat
     Of every language about as many are chosen by hash, however rare it is:
     its part of ``FIT_DOCUMENTS``, ``FIT_EACH`` or all it has.  NULL texts and texts
     without any letter are ``und`` with score 0, as is everything when no
-    document has a language.  The score is the pooled probability.
+    document has a language.  The score is the pooled probability.  Other
+    columns are ignored.
     """
+    docs = docs.select("doc_id", "text", "lang")
     is_held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == held_out, F.lit(False))
     labelled = docs.filter(~is_held_out).filter("lang IS NOT NULL AND length(text) > 0")
     parts = 1 << 40

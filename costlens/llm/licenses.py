@@ -81,6 +81,10 @@ LICENSES = (
     ("GPL-2.0", _full_text("GPL-2.0")),
     ("GPL-2.0", _GPL_HEADER.format(2)),
     ("GPL-3.0", _full_text("GPL-3.0")),
+    ("LGPL-2.1", _full_text("LGPL-2.1")),
+    ("LGPL-3.0", _full_text("LGPL-3.0")),
+    ("MPL-2.0", _full_text("MPL-2.0")),
+    ("CC0-1.0", _full_text("CC0-1.0")),
     ("GPL-3.0", _GPL_HEADER.format(3)),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -113,14 +117,15 @@ be used to endorse or promote products derived from this software without specif
 )
 
 #: Lines that only say who holds the rights, up to their end.
-_COPYRIGHT = (r"(?im)^[ \t\W]*(copyright\b[ \t]*(\(c\)|©|[12][0-9]{3}|by\b|[\[{<]yyyy).*"
-              r"|(\(c\)|©)[ \t]*(copyright\b|[12][0-9]{3}).*|all rights reserved\W*)$")
+_COPYRIGHT = (r"(?im)^[^\p{L}\p{N}\n]*(copyright\b[ \t]*(\(c\)|©|[12][0-9]{3}|by\b|[\[{<]yyyy).*"
+              r"|(\(c\)|©)[ \t]*(copyright\b|[12][0-9]{3}).*|all rights reserved[^\p{L}\p{N}\n]*)$")
+# Repeated groups are possessive (++): Java's regular expressions would recurse once per repetition of others.
 #: Lines that only name a short licence, such as "The MIT License (MIT)" or "BSD 3-Clause License".
 _TITLE = (r"(?im)^(?=.*\b(mit|expat|isc|bsd)\b)(?=.*\blicen[cs]e\b)[^\p{L}\p{N}\n]*"
-          r"((the|mit|expat|isc|bsd|new|simplified|modified|revised|freebsd|or|[023]|two|three|clause|licen[cs]e)"
-          r"\b[^\p{L}\p{N}\n]*)+$")
+          r"(?:(?:the|mit|expat|isc|bsd|new|simplified|modified|revised|freebsd|or|[023]|two|three|clause|licen[cs]e)"
+          r"\b[^\p{L}\p{N}\n]*+)++$")
 #: Lines without letters and digits, which part paragraphs also within comments of source code.
-_BLANK = r"\n([^\p{L}\p{N}\n]*\n)+"
+_BLANK = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
 #: Stands between the paragraphs of a canonical text.
 PARAGRAPH = "\u2029"
 
@@ -144,17 +149,25 @@ def _digest(text: str) -> bytes:
     return hashlib.sha256(text.encode()).digest()
 
 
-def known_digests(spark: SparkSession, licenses: tuple[tuple[str, str], ...] = LICENSES) -> dict[int, dict[bytes, str]]:
-    """Licences by the length and then by the digest of their canonical texts."""
+def _first_word(text: str) -> str:
+    return text.partition(" ")[0]
+
+
+#: Licences by first word, length and digest of their canonical texts.
+Known = dict[str, dict[int, dict[bytes, str]]]
+
+
+def known_digests(spark: SparkSession, licenses: tuple[tuple[str, str], ...] = LICENSES) -> Known:
+    """Digests of ``licenses``: (licence, text)."""
     texts = spark.createDataFrame(list(licenses), "license string, text string")
-    known: dict[int, dict[bytes, str]] = {}
+    known: Known = {}
     for name, text in texts.select("license", canonical(F.col("text"))).collect():
         whole = " ".join(_paragraphs(text))
-        known.setdefault(len(whole), {})[_digest(whole)] = name
+        known.setdefault(_first_word(whole), {}).setdefault(len(whole), {})[_digest(whole)] = name
     return known
 
 
-def _runs(paragraphs: list[str], known: dict[int, dict[bytes, str]]) -> list[tuple[str, int, int]]:
+def _runs(paragraphs: list[str], known: Known) -> list[tuple[str, int, int]]:
     """``(license, first, end)`` of the runs of paragraphs that are a licence and not part of a longer run of it."""
     whole = " ".join(paragraphs)
     starts = [0]
@@ -163,9 +176,10 @@ def _runs(paragraphs: list[str], known: dict[int, dict[bytes, str]]) -> list[tup
     place = {at: i for i, at in enumerate(starts)}
     found: list[tuple[str, int, int]] = []
     for first, at in enumerate(starts[:-1]):
-        for size in sorted(known, reverse=True):
+        begun = known.get(_first_word(paragraphs[first]), {})
+        for size in sorted(begun, reverse=True):
             end = place.get(at + size + 1)
-            name = known[size].get(_digest(whole[at:at + size])) if end else None
+            name = begun[size].get(_digest(whole[at:at + size])) if end else None
             if name and not any(n == name and end <= e for n, _, e in found):
                 found.append((name, first, end))
     return found
@@ -191,7 +205,7 @@ def find_licenses(docs: DataFrame, licenses: tuple[tuple[str, str], ...] = LICEN
                 paragraphs = _paragraphs(text)
                 found = [(name, int(end - first < len(paragraphs))) for name, first, end in _runs(paragraphs, known)]
                 for line in lines:
-                    name = known.get(len(line), {}).get(_digest(line))
+                    name = known.get(_first_word(line), {}).get(len(line), {}).get(_digest(line))
                     if name:
                         found.append((name, 2))
                 rows += [i] * len(found)

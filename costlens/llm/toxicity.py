@@ -17,6 +17,8 @@ is at home in harmless documents.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
+from itertools import accumulate
 import unicodedata
 
 import numpy as np
@@ -91,7 +93,10 @@ class Lexicon:
                 excused.append((start, end))
             else:
                 terms.append((start, end, weight))
-        return [t for t in terms if not any(a <= t[0] and t[1] <= b for a, b in excused)]
+        # how far the phrases reach that start at or before each start
+        excused.sort()
+        starts, reach = [a for a, _ in excused], list(accumulate((b for _, b in excused), max))
+        return [t for t in terms if not (i := bisect_right(starts, t[0])) or reach[i - 1] < t[1]]
 
     def measure(self, text: str | None) -> float:
         """Weight of the terms found over the logarithm of the text's length in words."""
@@ -103,7 +108,8 @@ class Lexicon:
 def learn_terms(labelled: DataFrame) -> tuple[dict[str, float], tuple[str, ...]]:
     """Weighted terms and exception phrases from ``text, toxic``.
 
-    Words are counted in Spark; only terms that pass the bounds come back.
+    Words are counted in Spark; all terms and phrases that pass the bounds come
+    back.  Their number is limited by the sample of labelled texts alone.
     """
     folds = {chr(k): v for k, v in FOLDING.items()}
     folded = F.translate(F.lower("text"), "".join(folds), "".join(folds.values()))
@@ -125,8 +131,7 @@ def learn_terms(labelled: DataFrame) -> tuple[dict[str, float], tuple[str, ...]]
     error = F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("good") + 0.5))
     terms = (counts.filter((F.col("bad") >= MIN_CONTEXTS) & (F.length("word") > 2))
              .withColumn("weight", log_odds)
-             .filter(log_odds - CERTAINTY * error > MIN_LOG_ODDS)
-             .orderBy(F.desc(log_odds - CERTAINTY * error), "word").limit(1000))
+             .filter(log_odds - CERTAINTY * error > MIN_LOG_ODDS))
     learned = {r["word"]: min(r["weight"], 6.0) for r in terms.select("word", "weight").collect()}
     lexicon = {fold(t): w for t, w in SEED_TERMS.items()} | learned
     near = used.filter(F.col("word").isin(list(lexicon)))
@@ -134,8 +139,7 @@ def learn_terms(labelled: DataFrame) -> tuple[dict[str, float], tuple[str, ...]]
                                                       F.concat_ws(" ", "word", "next"))).alias("phrase"))
                .filter(F.col("phrase").contains(" "))
                .groupBy("phrase").agg(F.sum(1 - F.col("toxic")).alias("good"), F.sum("toxic").alias("bad"))
-               .filter((F.col("good") >= MIN_CONTEXTS) & (F.col("good") > 9 * F.col("bad")))
-               .orderBy(F.desc("good"), "phrase").limit(1000))
+               .filter((F.col("good") >= MIN_CONTEXTS) & (F.col("good") > 9 * F.col("bad"))))
     return lexicon, SEED_EXCEPTIONS + tuple(r["phrase"] for r in phrases.collect())
 
 

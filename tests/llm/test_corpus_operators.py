@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -16,7 +17,7 @@ import pytest
 from costlens.llm import (boilerplate, decontaminate, language, licenses, mixing, ngram_join, quality, repeats,
                           suffixes, tokens, toxicity)
 
-SCHEMA = "doc_id bigint, text string, lang string, source string, _id string, size string, _doc int, digest int"
+SCHEMA = "doc_id bigint, text string, lang string, source string, _id string, _lang string, _doc int, digest int"
 LABELS = "doc_id bigint, quality int, toxic int"
 SPACED = r"[^\x20\x09-\x0D]+"
 
@@ -313,6 +314,42 @@ def test_boilerplate_lines_go_and_others_stay(spark):
     assert (got[12]["text"], got[13]["text"], got[14]["text"]) == (None, "", "")
 
 
+def test_lines_are_compared_without_any_outer_white_space(spark):
+    texts = [f"own {i}\r\n{'Menu' if i % 2 else chr(9) + 'Menu '}\r\n\r\n \r\nlast {i}\r" for i in range(12)]
+    got = rows_by_id(boilerplate.remove_boilerplate(table(spark, texts, sources=[f"s{i}" for i in range(12)]), min_sites=10))
+    assert all(got[i]["text"] == f"own {i}\r\n\r\n \r\nlast {i}\r" for i in range(12))
+
+
+def test_sites_near_the_threshold_are_counted_exactly(spark):
+    texts = [f"{'nine' if i < 9 else 'x'}\n{'ten' if i < 10 else 'y'}\nown {i}" for i in range(12)]
+    got = boilerplate.boilerplate_lines(table(spark, texts * 2, sources=[f"s{i}" for i in range(12)]), 10)
+    assert [r.n_sites for r in got.collect()] == [10]
+
+
+def test_terms_within_phrases_are_excused_also_in_long_texts():
+    rng = random.Random(2)
+    terms, phrases = {"bad": 1.0, "bad dog": 2.0, "dog": 1.0}, ("good bad", "bad cat bad", "no dog bad")
+    lexicon = toxicity.Lexicon(terms, phrases)
+    for _ in range(50):
+        text = " ".join(rng.choice(["bad", "dog", "cat", "good", "no"]) for _ in range(30))
+        where = lambda p: {(m.start(), m.start() + len(p)) for m in re.finditer(rf"\b(?={p}\b)", text)}
+        excused = {s for p in phrases for s in where(p)}
+        want = {(a, b) for t in terms for a, b in where(t) if not any(x <= a and b <= y for x, y in excused)}
+        assert {m[:2] for m in lexicon.matches(text)} == want
+    began = time.monotonic()
+    assert not toxicity.Lexicon({"stupid": 1.0}, ("stupid question",)).matches("stupid question " * 70_000)
+    assert time.monotonic() - began < 5
+
+
+def test_long_texts_and_full_licenses_are_searched(spark):
+    texts = ["permission\n" + "\n" * 100_000 + "end", "MIT License " * 20_000, "x\n \n" * 50_000 + "\nLicensed under the MIT License.",
+             *[licenses._full_text(n) for n in ("LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0")]]
+    got = {tuple(r) for r in licenses.find_licenses(table(spark, texts)).collect()}
+    assert {(3, "LGPL-2.1", "text", 1), (4, "LGPL-3.0", "text", 1), (5, "MPL-2.0", "text", 1),
+            (6, "CC0-1.0", "text", 1)} <= got
+    assert {r[1] for r in got if r[0] == 2} == {"MIT"}
+
+
 def test_licenses_match_entire_units_in_any_spelling(spark):
     mit = dict((k, v) for k, v in reversed(licenses.LICENSES) if len(v) > 500)["MIT"]
     texts = ["Copyright (c) 2020 Somebody\n\n" + mit.replace("sublicense", "sub-licence").upper(),
