@@ -349,9 +349,10 @@ def without_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataF
     # rows without an id are named by their text, behind all others
     by_text = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
     keyed = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col("doc_id").cast("bigint"), by_text).alias("key"))
-    repeated = keyed.groupBy("key").count().filter("count > 1").select("key")
+    # both lists of ids are stored, so Spark knows their size: texts are only shuffled if a list is too long to broadcast
+    repeated = stored(keyed.groupBy("key").count().filter("count > 1").select("key"), "repeated-ids")
     one_each = keyed.join(repeated, "key", "left_semi").groupBy("key").agg(F.min_by("row", F.xxhash64("row")).alias("row"))
     rows = keyed.join(repeated, "key", "left_anti").select("key", "row").unionByName(one_each)
     groups = similar_documents(rows.select(F.col("key").alias("doc_id"), "row.text"), n, percent)
-    copies = groups.filter("component_id != doc_id").select(F.col("doc_id").alias("key"))
+    copies = stored(groups.filter("component_id != doc_id").select(F.col("doc_id").alias("key")), "near-copies")
     return rows.join(copies, "key", "left_anti").select("row.*")
