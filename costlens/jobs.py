@@ -26,7 +26,7 @@ from costlens.operators.documents import hourly_commitment, last_detail, month_s
 from costlens.operators.filters import RI_SERVICE_PATTERNS, days_before
 from costlens.plans import ingest, result_files, sheets
 from costlens.plans.report import write_report
-from costlens.session import run_folder, work_root
+from costlens.session import run_folder, stored, work_root
 from costlens.sources import accounts as account_list
 from costlens.sources import responses
 from costlens.sources.sql import csv_result, run_billing_sql
@@ -489,10 +489,9 @@ def recommend_ri(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, discount_pct=
 
 def approx_compute_sp_level(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, discount_pct=25,
                             inputs=None):
-    """Compute Savings Plan level on hourly buckets via an approximate quantile."""
+    """Compute Savings Plan level of every account on hourly buckets."""
     inp = _inputs(spark, data_dir, inputs)
-    return recommend.approx_compute_sp_level(inp.current(recommend.COMPUTE_COLUMNS), as_of, days,
-                                             discount_pct)
+    return recommend.compute_sp_level(inp.current(recommend.COMPUTE_COLUMNS), as_of, days, discount_pct)
 
 
 def provider_equivalent_recommendations(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, inputs=None):
@@ -703,7 +702,11 @@ def commitment_report(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, since=SI
 
 def report_display_tables(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, since=SINCE, inputs=None):
     """Every cell of the eight report tables under its display header."""
-    return sheets.display_cells(report_tables(spark, data_dir, as_of, days, since, inputs))
+    inp = _inputs(spark, data_dir, inputs)
+    # two tables each show the reserved coverage and the inventory: both are small and computed once
+    ri_cov = stored(ri_coverage(spark, data_dir, as_of, days, inp), "report-reserved-coverage")
+    inventory = stored(commitment_inventory(spark, data_dir, as_of, since, inp), "report-inventory")
+    return sheets.display_cells(_report_tables(inp, as_of, days, ri_cov, inventory))
 
 
 # ---------------------------------------------------------------- streaming aggregates

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens.functions.columns import ratio_pct
-from costlens.operators.filters import USAGE, midnight, od_instance_hour, sp_eligible, usage_start_in
+from costlens.operators.filters import USAGE, midnight, od_instance_hour, service_like, sp_eligible, usage_start_in
 from costlens.operators.reserved import per_service
 
 HOURS_PER_MONTH = 730
@@ -131,16 +131,19 @@ def instance_family(instance_type: Column) -> Column:
                   F.regexp_extract(instance_type, r"^(.*)\.", 1)).otherwise(instance_type)
 
 
+def _instance_usage() -> Column:
+    """EC2 instance usage that is not Spot: what an EC2 Instance Savings Plan can cover."""
+    utype = F.col("line_item_usage_type")
+    return (F.col("product_servicecode") == "AmazonEC2") & utype.contains("Box") & ~utype.contains("Spot")
+
+
 def recommend_family_sp(lines: DataFrame, as_of: dt.date, days: int = 60,
                         discount_pct: float = 35, bucket_hours: int = 24) -> DataFrame:
     """Hourly EC2 Instance Savings Plan commitment per account and family."""
     window_start = as_of - dt.timedelta(days=days)
-    utype = F.col("line_item_usage_type")
     usage = usage_start_in(lines, window_start, as_of).filter(
         (F.col("line_item_line_item_type") == USAGE)
-        & F.col("line_item_usage_account_id").isNotNull()
-        & (F.col("product_servicecode") == "AmazonEC2")
-        & utype.contains("Box") & ~utype.contains("Spot"))
+        & F.col("line_item_usage_account_id").isNotNull() & _instance_usage())
     keys = [F.col("line_item_usage_account_id").alias("account_id"),
             instance_family(F.col("product_instance_type")).alias("instance_family")]
     series = _bucket_series(usage, keys, F.col("pricing_public_on_demand_cost"),
@@ -150,6 +153,18 @@ def recommend_family_sp(lines: DataFrame, as_of: dt.date, days: int = 60,
         "account_id", "instance_family", "hourly_commitment", "savings_amount", "savings_pct")
 
 
+def _reserved_measures(summin: Column, n: int, keep: float) -> dict[str, Column]:
+    """What ``quantity`` reserved instances bring, from the instance-buckets that they would cover."""
+    used = summin / (F.lit(n) * F.col("quantity"))
+    rate = F.when(F.col("_hours") != 0, F.col("_cost") / F.col("_hours"))
+    return {
+        "utilization_pct": used * 100,
+        "normalized_units": F.col("quantity") * F.col("_nf"),
+        "monthly_savings": F.lit(HOURS_PER_MONTH) * rate * F.col("quantity") * (used - keep),
+        "break_even_months": F.when(used != 0, F.lit(12 * keep) / used),
+    }
+
+
 def recommend_ri(lines: DataFrame, as_of: dt.date, days: int = 60,
                  discount_pct: float = 40, bucket_hours: int = 24) -> DataFrame:
     """Reserved instances to buy per (service, account, region, instance
@@ -179,74 +194,43 @@ def recommend_ri(lines: DataFrame, as_of: dt.date, days: int = 60,
     full = _filled(F.col("xs"), n)
     sized = series.withColumn("quantity", F.floor(_jth_largest(full, j)).cast("bigint")).filter(
         F.col("quantity") >= 1)
-    util = _sum_min(_filled(F.col("xs"), n), F.col("quantity").cast("double")) / (
-        F.lit(n) * F.col("quantity"))
-    rate = F.when(F.col("_hours") != 0, F.col("_cost") / F.col("_hours"))
-    return (sized.withColumn("_u", util).withColumn("_r", rate).select(
-        *keys, "quantity",
-        (F.col("_u") * 100).alias("utilization_pct"),
-        (F.col("quantity") * F.col("_nf")).alias("normalized_units"),
-        (F.lit(HOURS_PER_MONTH) * F.col("_r") * F.col("quantity") * (F.col("_u") - keep))
-        .alias("monthly_savings"),
-        F.when(F.col("_u") != 0, F.lit(12 * keep) / F.col("_u")).alias("break_even_months")))
-
-
-def approx_compute_sp_level(lines: DataFrame, as_of: dt.date, days: int = 60,
-                            discount_pct: float = 25, accuracy: int = 1000) -> DataFrame:
-    """Compute Savings Plan level on hourly buckets from an approximate
-    quantile of the zero-filled hourly demand series.
-
-    ``percentile_approx`` keeps a mergeable sketch per account, so the level
-    needs no sort of the series; its rank error is at most N / accuracy
-    (0.1% of N by default).  Savings are then evaluated exactly for the
-    reported level.
+    covered = sized.withColumn("_summin", _sum_min(_filled(F.col("xs"), n), F.col("quantity").cast("double")))
+    measures = _reserved_measures(F.col("_summin"), n, keep)
+    return covered.select(*keys, "quantity", *[c.alias(name) for name, c in measures.items()])
+
+
+def compute_sp_level(lines: DataFrame, as_of: dt.date, days: int = 60, discount_pct: float = 25) -> DataFrame:
+    """Compute Savings Plan level of every account with eligible usage, on hourly buckets.
+
+    Accounts whose level is 0 are kept.  An account has at most
+    ``24 * days`` buckets, so its level is read from one bounded array
+    without any rank error, and billing is read once.
     """
     window_start = as_of - dt.timedelta(days=days)
     n = bucket_count(days, 1)
-    j = rank_of_level(n, discount_pct)
     keep = 1 - discount_pct / 100
-    usage = eligible_usage(lines, window_start, as_of)
-    hourly = usage.groupBy(
-        F.col("line_item_usage_account_id").alias("account_id"),
-        bucket_index(window_start, 1).alias("_b")).agg(
-        F.sum("pricing_public_on_demand_cost").alias("_x"))
-    grid = (hourly.select("account_id").distinct()
-            .select("account_id", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_b")))
-    series = grid.join(hourly, ["account_id", "_b"], "left").select(
-        "account_id", "_b", F.coalesce("_x", F.lit(0.0)).alias("_x"))
-    fraction = (n - j + 1) / n
-    levels = series.groupBy("account_id").agg(
-        F.percentile_approx("_x", fraction, accuracy).alias("level"))
-    sums = series.join(levels, "account_id").groupBy("account_id", "level").agg(
-        F.sum(F.least(F.col("_x"), F.col("level"))).alias("_summin"),
-        F.sum("_x").alias("_total"))
-    return sums.select(
+    series = _bucket_series(eligible_usage(lines, window_start, as_of),
+                            [F.col("line_item_usage_account_id").alias("account_id")],
+                            F.col("pricing_public_on_demand_cost"), window_start, 1)
+    full = _filled(F.col("xs"), n)
+    sized = series.select("account_id", "xs", _jth_largest(full, rank_of_level(n, discount_pct)).alias("level"))
+    return sized.select(
         "account_id", "level", (F.col("level") * keep).alias("hourly_commitment"),
-        (F.col("_summin") - F.lit(n * keep) * F.col("level")).alias("savings_amount"),
-        "_total").select(
+        (_sum_min(full, F.col("level")) - F.lit(n * keep) * F.col("level")).alias("savings_amount"),
+        _sum(full).alias("_total")).select(
         "account_id", "level", "hourly_commitment", "savings_amount",
         ratio_pct("savings_amount", "_total").alias("savings_pct"))
 
 
-PROVIDER_COLUMNS = [
-    ("recommendation_type", "string"), ("service", "string"), ("account_id", "string"),
-    ("region", "string"), ("instance_family", "string"), ("instance_type", "string"),
-    ("engine", "string"), ("hourly_commitment", "double"), ("quantity", "bigint"),
-    ("normalized_units", "double"), ("savings_amount", "double"), ("savings_pct", "double"),
-    ("monthly_savings", "double"), ("utilization_pct", "double"), ("break_even_months", "double"),
-]
+COMPUTE, FAMILY, RESERVED = "COMPUTE_SP", "EC2_INSTANCE_SP", "RESERVED_INSTANCES"
+_DEMAND_KEYS = ["recommendation_type", "service", "region", "instance_family", "instance_type", "engine"]
 
 
-def _conform(df: DataFrame, **fixed) -> DataFrame:
-    cols = []
-    for name, kind in PROVIDER_COLUMNS:
-        if name in fixed:
-            cols.append(F.lit(fixed[name]).cast(kind).alias(name))
-        elif name in df.columns:
-            cols.append(F.col(name).cast(kind).alias(name))
-        else:
-            cols.append(F.lit(None).cast(kind).alias(name))
-    return df.select(*cols)
+def _demand(kind: str, service: str, value: str, **keys: Column) -> Column:
+    """What a line adds to one kind of recommendation: its keys, and the demand in ``value``."""
+    keys |= {"recommendation_type": F.lit(kind), "service": F.lit(service)}
+    return F.struct(*[keys.get(k, F.lit(None)).cast("string").alias(k) for k in _DEMAND_KEYS],
+                    F.col(value).alias("_value"))
 
 
 def provider_equivalent(lines: DataFrame, as_of: dt.date, days: int = 60,
@@ -255,10 +239,50 @@ def provider_equivalent(lines: DataFrame, as_of: dt.date, days: int = 60,
     """All three purchase recommendations in one table, sized on hourly
     buckets as the provider sizes its own: Compute Savings Plans per
     account, EC2 Instance Savings Plans per account and family, and
-    reserved instances per account, region, type and engine."""
-    compute = recommend_compute_sp(lines, as_of, days, sp_discount_pct, bucket_hours=1)
-    family = recommend_family_sp(lines, as_of, days, family_discount_pct, bucket_hours=1)
-    ri = recommend_ri(lines, as_of, days, ri_discount_pct, bucket_hours=1)
-    return (_conform(compute, recommendation_type="COMPUTE_SP", service="ComputeSavingsPlans")
-            .unionByName(_conform(family, recommendation_type="EC2_INSTANCE_SP", service="AmazonEC2"))
-            .unionByName(_conform(ri, recommendation_type="RESERVED_INSTANCES")))
+    reserved instances per account, region, type and engine.
+
+    A line can count towards several of them.  It is tagged with each and all
+    are summed together, so billing is read and shuffled once.
+    """
+    window_start = as_of - dt.timedelta(days=days)
+    n = bucket_count(days, 1)
+    cost, kind = "pricing_public_on_demand_cost", F.col("recommendation_type")
+    instance_type = F.col("product_instance_type")
+    demands = [
+        F.when(sp_eligible(), _demand(COMPUTE, "ComputeSavingsPlans", cost)),
+        F.when(_instance_usage(), _demand(FAMILY, "AmazonEC2", cost, instance_family=instance_family(instance_type))),
+        *[F.when(od_instance_hour() & service_like(service), _demand(
+            RESERVED, service, "line_item_usage_amount", region=F.col("product_region"),
+            instance_type=instance_type, engine=F.col(engine))) for service, engine in RI_SERVICES.items()]]
+    usage = (usage_start_in(lines, window_start, as_of)
+             .filter((F.col("line_item_line_item_type") == USAGE) & F.col("line_item_usage_account_id").isNotNull())
+             .select(F.col("line_item_usage_account_id").alias("account_id"), "line_item_usage_amount",
+                     "line_item_unblended_cost", "line_item_normalization_factor",
+                     bucket_index(window_start, 1).alias("_b"), F.inline(F.array_compact(F.array(*demands)))))
+    keys = ["account_id", *_DEMAND_KEYS]
+    series = (usage.groupBy(*keys, "_b")
+              .agg(F.sum("_value").alias("_x"), F.sum("line_item_usage_amount").alias("_hours"),
+                   F.sum("line_item_unblended_cost").alias("_cost"), F.max("line_item_normalization_factor").alias("_nf"))
+              .groupBy(*keys)
+              .agg(F.collect_list("_x").alias("xs"), F.sum("_hours").alias("_hours"),
+                   F.sum("_cost").alias("_cost"), F.max("_nf").alias("_nf")))
+    discounts = {COMPUTE: sp_discount_pct, FAMILY: family_discount_pct, RESERVED: ri_discount_pct}
+
+    def by_kind(value) -> Column:
+        return F.coalesce(*[F.when(kind == k, F.lit(value(d))) for k, d in discounts.items()])
+
+    full, keep = _filled(F.col("xs"), n), by_kind(lambda d: 1 - d / 100)
+    is_plan = kind != RESERVED
+    level = _jth_largest(full, by_kind(lambda d: rank_of_level(n, d)))
+    sized = (series.withColumn("_level", F.when(is_plan, level).otherwise(F.floor(level).cast("double")))
+             .filter(F.col("_level") > 0)
+             .withColumn("_summin", _sum_min(full, F.col("_level")))
+             .withColumn("quantity", F.when(~is_plan, F.col("_level").cast("bigint")))
+             .withColumn("savings_amount", F.when(is_plan, F.col("_summin") - n * keep * F.col("_level"))))
+    measures = _reserved_measures(F.col("_summin"), n, 1 - ri_discount_pct / 100)
+    return sized.select(
+        "recommendation_type", "service", "account_id", "region", "instance_family", "instance_type", "engine",
+        F.when(is_plan, F.col("_level") * keep).alias("hourly_commitment"), "quantity",
+        measures["normalized_units"].alias("normalized_units"), "savings_amount",
+        ratio_pct("savings_amount", _sum(full)).alias("savings_pct"),
+        *[measures[m].alias(m) for m in ("monthly_savings", "utilization_pct", "break_even_months")])

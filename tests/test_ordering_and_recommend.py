@@ -3,10 +3,12 @@
 import datetime as dt
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from costlens import jobs
 from costlens.operators import recommend
 from costlens.operators.ordering import with_position
 from tests.builders import billing
@@ -63,7 +65,7 @@ def test_compute_sp_level_matches_brute_force(spark, spend_by_day):
     assert abs(out[0].savings_amount - savings) < 1e-6
 
 
-def test_approx_level_is_within_the_rank_bound(spark):
+def test_compute_level_is_the_wanted_hour(spark):
     rng = random.Random(3)
     rows = []
     for h in range(0, 1440, 2):
@@ -71,10 +73,9 @@ def test_approx_level_is_within_the_rank_bound(spark):
         rows.append(dict(line_item_usage_start_date=start, line_item_usage_end_date=start + dt.timedelta(hours=1),
                          pricing_public_on_demand_cost=round(rng.uniform(0, 10), 3)))
     df = billing(spark, rows)
-    out = recommend.approx_compute_sp_level(df, AS_OF).collect()[0]
+    out = recommend.compute_sp_level(df, AS_OF).collect()[0]
     xs = sorted([r["pricing_public_on_demand_cost"] for r in rows] + [0.0] * 720, reverse=True)
-    j = 1081
-    assert xs[j + 15 - 1] <= out.level <= xs[j - 15 - 1]
+    assert out.level == xs[1081 - 1]
     exact = sum(min(x, out.level) for x in xs) - 1440 * out.level * 0.75
     assert abs(out.savings_amount - exact) < 1e-6
 
@@ -100,19 +101,40 @@ def test_reserved_quantity_and_break_even(spark):
     assert abs(r.monthly_savings - 730 * rate * 2 * (u - 0.6)) < 1e-9
 
 
-def test_provider_equivalent_combines_hourly_recommendations(spark, sf001):
-    from costlens import jobs
-    combined = jobs.provider_equivalent_recommendations(spark, sf001)
-    inputs = jobs.Inputs(spark, sf001)
-    lines = inputs.current(recommend.RECOMMEND_COLUMNS)
-    compute = recommend.recommend_compute_sp(lines, AS_OF, 60, 25, bucket_hours=1).collect()
-    family = recommend.recommend_family_sp(lines, AS_OF, 60, 35, bucket_hours=1).collect()
-    ri = recommend.recommend_ri(lines, AS_OF, 60, 40, bucket_hours=1).collect()
-    got = combined.groupBy("recommendation_type").count().collect()
-    counts = {r["recommendation_type"]: r["count"] for r in got}
-    assert counts.get("COMPUTE_SP", 0) == len(compute)
-    assert counts.get("EC2_INSTANCE_SP", 0) == len(family)
-    assert counts.get("RESERVED_INSTANCES", 0) == len(ri)
-    by_account = {r.account_id: r.hourly_commitment for r in compute}
-    for r in combined.filter("recommendation_type = 'COMPUTE_SP'").collect():
-        assert abs(r.hourly_commitment - by_account[r.account_id]) < 1e-12
+def steady_use(hours: int) -> list[dict]:
+    """Made-up lines: one database engine and one compute instance in use for some hours."""
+    rows = []
+    for h in range(hours):
+        when = dict(line_item_usage_start_date=START + dt.timedelta(hours=h),
+                    line_item_usage_end_date=START + dt.timedelta(hours=h + 1))
+        rows.append(when | dict(pricing_public_on_demand_cost=2.0 + h % 7))
+        rows.append(when | dict(
+            line_item_product_code="AmazonRDS", product_servicecode="AmazonRDS", product_database_engine="MySQL",
+            line_item_line_item_description="per instance hour (or partial hour)", line_item_usage_amount=3.0 + h % 2,
+            line_item_unblended_cost=0.7, line_item_normalization_factor=4.0))
+    return rows
+
+
+@pytest.mark.parametrize("source", ["made up", "sf001"])
+def test_provider_equivalent_equals_the_single_recommendations(spark, source, request):
+    if source == "made up":
+        lines = billing(spark, steady_use(1400))
+    else:
+        lines = jobs.Inputs(spark, request.getfixturevalue(source)).current(recommend.RECOMMEND_COLUMNS)
+    lines = lines.cache()
+    combined = recommend.provider_equivalent(lines, AS_OF).cache()
+    single = {
+        "COMPUTE_SP": recommend.recommend_compute_sp(lines, AS_OF, 60, 25, bucket_hours=1),
+        "EC2_INSTANCE_SP": recommend.recommend_family_sp(lines, AS_OF, 60, 35, bucket_hours=1),
+        "RESERVED_INSTANCES": recommend.recommend_ri(lines, AS_OF, 60, 40, bucket_hours=1),
+    }
+
+    def rounded(df):
+        return sorted([tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect()], key=str)
+
+    for kind, expected in single.items():
+        got = rounded(combined.filter(F.col("recommendation_type") == kind).select(*expected.columns))
+        assert got == rounded(expected), kind
+        assert got or source != "made up"
+    lines.unpersist()
+    combined.unpersist()

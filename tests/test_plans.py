@@ -38,7 +38,8 @@ def test_flagship_reads_billing_once_with_pushed_filters_and_pruned_columns(spar
 
 
 @pytest.mark.parametrize("name", ["ri_coverage", "ri_instance_hours", "recommend_ri", "commitment_inventory",
-                                  "ri_utilization_monthly", "unused_commitment_cost"])
+                                  "ri_utilization_monthly", "unused_commitment_cost", "approx_compute_sp_level",
+                                  "provider_equivalent_recommendations", "report_display_tables"])
 def test_billing_is_scanned_once(spark, sf001, name):
     plan = executed_plan(getattr(jobs, name)(spark, sf001))
     assert len(re.findall(r"FileScan parquet [^\n]*billing_lines", plan)) == 1
