@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -42,6 +43,8 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 ESCAPE = 15
 BLOCK = 256
+#: Room for a block and for the fullest word at its end.
+WIDTH = BLOCK + 60
 #: Ids after which a segment is closed; a longer document stays whole.
 SEGMENT_IDS = 1 << 19
 
@@ -67,78 +70,76 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # widest selector each id allows, then per position the fullest word that its followers fit in
     fits = np.searchsorted(np.array([1 << int(b) for b in BITS], np.uint64), ids, "right").astype(np.uint8)
     blocks = -(-n // BLOCK)
-    need = np.zeros((blocks, BLOCK + 60), np.uint8)
-    padded = np.zeros(blocks * BLOCK, np.uint8)
-    padded[:n] = fits
-    need[:, :BLOCK] = padded.reshape(blocks, BLOCK)
+    worst = {1: _in_blocks(fits, blocks)}  # by number of ids: the widest one from each position on
+    for width in (2, 4, 8, 16, 32):
+        half = worst[width // 2]
+        worst[width] = np.maximum(half[:, :-width // 2], half[:, width // 2:])
     choice = np.full((blocks, BLOCK), len(COUNTS), np.uint8)
-    for s in range(len(COUNTS)):  # from the fullest word on: its ids must all fit
+    for s in reversed(range(len(COUNTS))):  # the fullest word comes last and stays
         c = int(COUNTS[s])
-        worst, width = need, 1
-        while width < c:
-            step = min(width, c - width)
-            worst = np.maximum(worst[:, :worst.shape[1] - step], worst[:, step:])
-            width += step
-        ok = (worst[:, :BLOCK] <= s) & (choice == len(COUNTS))
-        choice[ok] = s
-    values = np.zeros((blocks, BLOCK + 60), np.uint64)
-    flat = np.zeros(blocks * BLOCK, np.uint64)
-    flat[:n] = ids
-    values[:, :BLOCK] = flat.reshape(blocks, BLOCK)
+        part = worst[1 << (c.bit_length() - 1)]
+        rest = c - (1 << (c.bit_length() - 1))
+        np.copyto(choice, s, where=np.maximum(part[:, :BLOCK], part[:, rest:rest + BLOCK]) <= s)
+    # where words start, one word of each block at a time
     length = np.full(blocks, BLOCK)
     length[-1] = n - (blocks - 1) * BLOCK
+    starts, step = np.zeros((blocks, BLOCK), bool), np.append(COUNTS, 1)
     at, live = np.zeros(blocks, np.int64), np.arange(blocks)
-    out_block, out_word = [], []
     while len(live):
-        sel = choice[live, at[live]].astype(np.int64)
-        word = np.zeros(len(live), np.uint64)
-        for s in np.unique(sel):
-            rows = np.flatnonzero(sel == s)
-            if s == len(COUNTS):
-                word[rows] = np.uint64(ESCAPE << 60)
-                continue
-            b, start = live[rows], at[live[rows]]
-            for j in range(int(COUNTS[s])):
-                word[rows] |= values[b, start + j] << np.uint64(j * int(BITS[s]))
-            word[rows] |= np.uint64(int(s) << 60)
-        out_block.append(live)
-        out_word.append(word)
-        escaped = sel == len(COUNTS)
-        if escaped.any():
-            b = live[escaped]
-            out_block.append(b)
-            out_word.append(values[b, at[b]])
-        at[live] += np.where(escaped, 1, COUNTS[np.minimum(sel, len(COUNTS) - 1)])
-        live = live[at[live] < length[live]]
-    block = np.concatenate(out_block)
-    order = np.argsort(block, kind="stable")
-    starts = np.searchsorted(block[order], np.arange(blocks))
-    return np.concatenate(out_word)[order], starts.astype(np.uint32)
+        starts[live, at] = True
+        at += step[choice[live, at]]
+        inside = at < length[live]
+        at, live = at[inside], live[inside]
+    block, place = np.nonzero(starts)
+    selector = choice[block, place]
+    size = 1 + (selector == len(COUNTS))
+    to = np.cumsum(size) - size
+    words = np.zeros(size.sum(), np.uint64)
+    values, first = _in_blocks(ids, blocks).reshape(-1), block * WIDTH + place
+    for s, (count, bits) in enumerate(zip(COUNTS.tolist(), BITS.tolist())):
+        rows = np.flatnonzero(selector == s)
+        word = np.full(len(rows), s << 60, np.uint64)
+        for j in range(count if len(rows) else 0):
+            word |= values[first[rows] + j] << np.uint64(j * bits)
+        words[to[rows]] = word
+    escaped = selector == len(COUNTS)
+    words[to[escaped]] = ESCAPE << 60
+    words[to[escaped] + 1] = values[first[escaped]]
+    return words, to[place == 0].astype(np.uint32)
+
+
+def _in_blocks(values: np.ndarray, blocks: int) -> np.ndarray:
+    """One row per block, with zeros after its values for words that reach beyond its end."""
+    out = np.zeros((blocks, WIDTH), values.dtype)
+    full = len(values) // BLOCK
+    out[:full, :BLOCK] = values[:full * BLOCK].reshape(full, BLOCK)
+    out[full:, :len(values) - full * BLOCK] = values[full * BLOCK:]
+    return out
 
 
 def unpack(words: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:
     """The ``n`` ids behind :func:`pack`'s output."""
-    out = np.zeros((len(offsets), BLOCK + 60), np.uint64)
-    ends = np.append(offsets[1:], len(words)).astype(np.int64)
-    at, filled, live = offsets.astype(np.int64), np.zeros(len(offsets), np.int64), np.arange(len(offsets))
-    while len(live):
-        word = words[at[live]]
-        sel = (word >> np.uint64(60)).astype(np.int64)
-        for s in np.unique(sel):
-            b = live[sel == s]
-            if s == ESCAPE:
-                out[b, filled[b]] = words[at[b] + 1]
-                at[b] += 2
-                filled[b] += 1
-                continue
-            w, bits = word[sel == s], int(BITS[s])
-            mask = np.uint64((1 << bits) - 1)
-            for j in range(int(COUNTS[s])):
-                out[b, filled[b] + j] = (w >> np.uint64(j * bits)) & mask
-            at[b] += 1
-            filled[b] += int(COUNTS[s])
-        live = live[at[live] < ends[live]]
-    return out[:, :BLOCK].reshape(-1)[:n]
+    selector = (words >> np.uint64(60)).astype(np.int64)
+    # an escape is followed by a plain id, whose own top bits may look like an escape: they alternate
+    plain = np.zeros(len(words), bool)
+    marked = np.flatnonzero(selector == ESCAPE)
+    if len(marked):
+        new = np.diff(marked, prepend=-2) != 1
+        run = np.flatnonzero(new)[np.cumsum(new) - 1]
+        plain[marked[(np.arange(len(marked)) - run) % 2 == 0] + 1] = True
+    selector[plain] = len(COUNTS)
+    count = np.concatenate([COUNTS, [1, 0]])[selector]
+    before = np.cumsum(count) - count
+    start = offsets.astype(np.int64)
+    block = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(words))))
+    at = before - before[start][block] + block * WIDTH
+    out = np.zeros(len(start) * WIDTH, np.uint64)
+    out[at[plain]] = words[plain]
+    for s, (ids, bits) in enumerate(zip(COUNTS.tolist(), BITS.tolist())):
+        rows = np.flatnonzero(selector == s)
+        for j in range(ids if len(rows) else 0):
+            out[at[rows] + j] = (words[rows] >> np.uint64(j * bits)) & np.uint64((1 << bits) - 1)
+    return out.reshape(-1, WIDTH)[:, :BLOCK].reshape(-1)[:n]
 
 
 class PieceEncoder:
@@ -150,13 +151,18 @@ class PieceEncoder:
 
         self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
-        self.marks = {m: np.array(self._encoded([m])[0], "<u4").tobytes() for m in ".,"}
+        self.split = self.tokenizer.model.tokenize
+        self.marks = {m: self._bytes(self._encoded([m])[0]) for m in ".,"}
         self.known: dict[str, bytes] = {}
 
+    @staticmethod
+    def _bytes(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _letters(self, word: str) -> bytes:
         """Ids of a space and a word of letters: one piece, which the library's model takes as it is."""
         piece = "\u0120" + (word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_NAMES))
-        return np.array([t.id for t in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
+        return self._bytes([t.id for t in self.split(piece)])
 
     def _learn(self, words: list[str]) -> None:
         known, other = self.known, []
@@ -171,7 +177,7 @@ class PieceEncoder:
             else:
                 other.append(w)
         ids = self._encoded([w if w[0] == "\n" else " " + w for w in other])
-        known.update((w, np.array(i, "<u4").tobytes()) for w, i in zip(other, ids))
+        known.update(zip(other, map(self._bytes, ids)))
 
     def _encoded(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
