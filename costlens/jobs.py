@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from costlens.operators import (
     checksums, classify, commitments, coverage, forecast, lifetimes, purchase_plan, purchases, quality, recommend, reserved,
-    restatement, utilization)
+    resources, restatement, utilization)
 from costlens.operators.accounts import AccountFilter, account_filter, unlisted_accounts
 from costlens.operators.costs import COST_COLUMNS, dimension_filtered_cost as cost_by_dimension
 from costlens.operators.current import (
@@ -442,6 +442,15 @@ def unused_commitment_cost(spark, data_dir, inputs=None):
     return utilization.unused_commitment_cost(inp.current(utilization.UNUSED_COLUMNS))
 
 
+def covered_resources_rolling(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, span=30, inputs=None):
+    """Resources that ran and that commitments covered, per account, in the ``span`` days up to each day."""
+    inp = _inputs(spark, data_dir, inputs)
+    start = window_start(as_of, days)
+    daily = resources.daily_sketches(inp.current(resources.RESOURCE_COLUMNS, repeats=True),
+                                     start - dt.timedelta(days=span - 1), as_of)
+    return resources.rolling_coverage(daily, span, start, as_of)
+
+
 # ---------------------------------------------------------------- recommendations
 
 def recommend_compute_sp(spark, data_dir, as_of=AS_OF, days=LOOKBACK_DAYS, discount_pct=25,

@@ -159,9 +159,10 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, validate: bool = Tru
     rejected = stats.filter("rows_in = rows_quarantined").select(*DELIVERY_COLUMNS, F.lit(True).alias("_rejected"))
     winners = stored(decisions.filter(F.col("_mode").isNotNull()).join(rejected, DELIVERY_COLUMNS, "left")
                      .select(*DELIVERY_COLUMNS, "_mode", "_rejected"), "ingest-decisions")
-    chosen = rows.join(winners.drop("_rejected"), DELIVERY_COLUMNS, "inner")
-    valid = (chosen.filter(F.col("_reason").isNull())
-             .select(*BILLING_COLUMNS, *PARTITION_COLUMNS, "_mode").distinct()
+    # everything below is written from these rows, so the batch is read and freed of repeats only once
+    chosen = stored(rows.join(winners.drop("_rejected"), DELIVERY_COLUMNS, "inner")
+                    .select(*BILLING_COLUMNS, *PARTITION_COLUMNS, "_mode", "_reason").distinct(), "ingest-rows")
+    valid = (chosen.filter(F.col("_reason").isNull()).drop("_reason")
              .withColumn("_batch_id", F.lit(batch_id).cast("bigint")))
     lines_path = f"{root}/lines"
     replace = valid.filter(F.col("_mode") == "replace").drop("_mode")
