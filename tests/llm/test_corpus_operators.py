@@ -223,6 +223,14 @@ def test_packed_ids_come_back():
             assert (tokens.unpack(words, offsets, n) == ids).all()
 
 
+def test_ids_that_look_like_escapes_come_back():
+    rng = np.random.default_rng(3)
+    wide = np.array([2**64 - 1, 15 << 60, 2**60, 7], np.uint64)
+    for n in (1, 2, 5, 256, 257, 1000):
+        ids = wide[rng.integers(0, 4, n)]
+        assert (tokens.unpack(*tokens.pack(ids), n) == ids).all()
+
+
 def test_token_files_hold_what_the_library_encodes(spark, texts):
     from tokenizers import Tokenizer
 
