@@ -44,11 +44,6 @@ def account_filter(ids: DataFrame, accounts: DataFrame | None = None,
     return AccountFilter(accounts, sorted({r["account_id"] for r in rows}))
 
 
-def fill_accounts(accounts: DataFrame, metrics: DataFrame, on: str = "account_id") -> DataFrame:
-    """Every listed account, with its metrics or NULLs (left join from the list)."""
-    return accounts.join(metrics, on, "left")
-
-
 def name_listed(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """Rows of listed accounts only, with the listed name and ordinal."""
     return rows.join(accounts.select("account_id", "account_name", "account_ordinal"),

@@ -65,10 +65,6 @@ def usage_start_in(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return df.filter((s >= midnight(start)) & (s < midnight(end)))
 
 
-def line_types(df: DataFrame, types: list[str]) -> DataFrame:
-    return df.filter(F.col("line_item_line_item_type").isin(types))
-
-
 def service_like(pattern: str) -> Column:
     """Product code contains the pattern."""
     return F.col("line_item_product_code").contains(pattern)
@@ -82,15 +78,6 @@ def od_instance_hour() -> Column:
     return contains_any("line_item_line_item_description", OD_HOUR_PHRASES)
 
 
-def instance_hour_lines(df: DataFrame) -> DataFrame:
-    """Lines whose description marks reserved or on-demand instance hours."""
-    return df.filter(ri_applied() | od_instance_hour())
-
-
-def has_account(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("line_item_usage_account_id").isNotNull())
-
-
 def dimension_filter(df: DataFrame, dimensions: dict[str, list[str]]) -> DataFrame:
     """AND of "column is one of these values" over several dimensions."""
     cond = F.lit(True)
