@@ -141,10 +141,10 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, validate: bool = Tru
     spark = batch.sparkSession
     rows = _with_partitions(batch.select(*BILLING_COLUMNS)).withColumn(
         "_reason", rejection_reason() if validate else F.lit(None).cast("string"))
-    stats = rows.groupBy(*DELIVERY_COLUMNS).agg(
+    stats = stored(rows.groupBy(*DELIVERY_COLUMNS).agg(
         F.max("delivered_at").alias("delivered_at"),
         F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined"))
+        F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined")), "ingest-counts")
     newest_in_batch = _newest(stats, PARTITION_COLUMNS)
     applied = applied_deliveries(spark, root, before_batch=batch_id)
     if applied is None:
