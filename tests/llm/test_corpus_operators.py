@@ -98,6 +98,16 @@ def test_comparison_in_blocks_finds_the_same_links(spark, texts, monkeypatch):
     assert rows_by_id(ngram_join.similar_documents(table(spark, texts))) == whole
 
 
+def test_sets_chained_by_common_passages_stay_in_small_families(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "SKETCH_DOCUMENTS", 10)
+    groups = [(i, i + 1) for i in range(30)] + [(100, 101, 102), (101, 102)]
+    rows = [(1000 + g, min(members), m, len(members)) for g, members in enumerate(groups) for m in members]
+    got = ngram_join._families(spark.createDataFrame(rows, "shared bigint, first bigint, digest bigint, sets bigint")).collect()
+    families = [{r.digest for r in got if r.family == f} for f in {r.family for r in got}]
+    assert all(any(set(g) <= f for f in families) for g in groups)
+    assert sorted(map(len, families)) == [2] * 30 + [3]
+
+
 def test_sketches_never_differ_more_than_their_sets():
     rng = np.random.default_rng(4)
     for size in (1, 20, 33, 400, 5000):
