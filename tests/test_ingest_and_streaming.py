@@ -4,6 +4,7 @@ idempotent re-runs and restarts."""
 # Account ids, names, deliveries and API documents in this file are made up for the tests.
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 from costlens.operators import coverage
 from costlens.operators.current import billing_current_view, current_lines
 from costlens.plans import ingest
+from costlens.session import work_root
 from costlens.streaming import aggregates
 from costlens.streaming.billing import read_contributions, run_to_completion, start_billing_stream
 from tests.builders import billing
@@ -68,6 +70,15 @@ def test_ingest_replaces_quarantines_and_reruns_as_no_op(spark):
     assert summary_rows(ingest.ingest_summary(spark, root)) == first
 
 
+def test_a_load_writes_the_lines_only_once(spark):
+    work = work_root(spark).removeprefix("file:")
+    columns = lambda: {f: pq.read_schema(f).names for f in glob.glob(f"{work}/**/*.parquet", recursive=True)}
+    before, root = columns(), tempfile.mkdtemp(prefix="run-")
+    ingest.apply_batch(deliveries(spark)[1], 0, root)
+    new = [names for f, names in columns().items() if f not in before]
+    assert new and not any("line_item_unblended_cost" in names for names in new)
+
+
 def test_one_batch_load_equals_incremental_batches(spark):
     early, final, other = deliveries(spark)
     root = tempfile.mkdtemp(prefix="run-")
