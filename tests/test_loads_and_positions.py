@@ -3,8 +3,10 @@
 # Account ids, lines and deliveries in this file are made up for the tests.
 
 import datetime as dt
+import glob
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from costlens.functions.columns import parse_iso_utc
@@ -82,6 +84,15 @@ def test_one_batch_may_replace_a_period_and_extend_others(spark):
         assert loaded(spark, root) == [(4, "apr", 2, 2), (5, "may", 2, 2), (6, "june", 1, 1)]
 
 
+def test_a_large_load_is_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_SHARE", 20)
+    root = tempfile.mkdtemp(prefix="run-")
+    lines = delivery(spark, 5, "may", 20, [f"line {i}" for i in range(1000)])
+    ingest.apply_batch(lines.unionByName(lines), 0, root)
+    rows = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(f"{root}/lines/*/*/*.parquet")]
+    assert sum(rows) == 1000 and max(rows) <= 100
+
+
 def test_positions_number_every_row_of_a_larger_table_once(spark):
     folder = tempfile.mkdtemp(prefix="run-")
     rows = spark.range(60_000).select(F.xxhash64("id").alias("key"), F.repeat(F.lit("x"), 20).alias("more"))
