@@ -398,3 +398,17 @@ def test_empty_tables_give_no_rows(spark):
                    tokens.encode_tokens(docs, path), toxicity.score_toxicity(docs, labels),
                    decontaminate.find_contamination(docs, spark.createDataFrame([], "item_id bigint, text string"))):
         assert result.count() == 0
+
+
+def test_cleaning_sends_each_text_once(spark, monkeypatch):
+    sent, searcher = [], decontaminate._searcher
+    monkeypatch.setattr(decontaminate, "_searcher",
+                        lambda names, texts, columns: sent.append(columns) or searcher(names, texts, columns))
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, f"so {passage} so", "a"), (2, "other words", "b"), (3, None, None)],
+                                 "doc_id bigint, text string, source string")
+    items = spark.createDataFrame([("i", passage)], "item_id string, text string")
+    clean = decontaminate.clean_documents(docs, items)
+    assert sorted(map(tuple, clean.collect())) == [(2, "other words", "b"), (3, None, None)]
+    assert clean.columns == docs.columns
+    assert sent == [["doc_id", "text", "source", "_n_words", "_hits", "_items"]]
