@@ -93,6 +93,28 @@ def test_a_large_load_is_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
     assert sum(rows) == 1000 and max(rows) <= 100
 
 
+def test_lines_without_repeats_are_written_where_they_are_read(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_SHARE", 20)
+    folder = tempfile.mkdtemp(prefix="run-")
+    lines = delivery(spark, 5, "may", 20, [f"line {i}" for i in range(500)]).unionByName(
+        delivery(spark, 6, "june", 20, [f"line {i}" for i in range(500)]))
+    lines.coalesce(1).write.parquet(f"{folder}/may-and-june")
+    ingest.billing_ingest(spark, f"{folder}/may-and-june", f"{folder}/table")
+    assert loaded(spark, f"{folder}/table") == [(5, "may", 500, 500), (6, "june", 500, 500)]
+    assert len(glob.glob(f"{folder}/table/lines/*/*/*.parquet")) == 2
+
+
+def test_repeats_go_however_many_there_are(spark, monkeypatch):
+    lines = delivery(spark, 5, "may", 20, ["a", "b", "c"])
+    corrected = lines.filter("identity_line_item_id = 'a'").withColumn("line_item_unblended_cost", F.lit(7.0))
+    for keys_sent in (0, 2, 3):
+        monkeypatch.setattr(ingest, "KEYS_SENT", keys_sent)
+        root = tempfile.mkdtemp(prefix="run-")
+        ingest.apply_batch(lines.unionByName(lines.filter("identity_line_item_id != 'c'")).unionByName(corrected), 0, root)
+        held = ingest.read_current_table(spark, root).select("identity_line_item_id", "line_item_unblended_cost")
+        assert sorted(map(tuple, held.collect())) == [("a", 0.0), ("a", 7.0), ("b", 0.0), ("c", 0.0)]
+
+
 def test_positions_number_every_row_of_a_larger_table_once(spark):
     folder = tempfile.mkdtemp(prefix="run-")
     rows = spark.range(60_000).select(F.xxhash64("id").alias("key"), F.repeat(F.lit("x"), 20).alias("more"))
