@@ -98,6 +98,19 @@ def test_comparison_in_blocks_finds_the_same_links(spark, texts, monkeypatch):
     assert rows_by_id(ngram_join.similar_documents(table(spark, texts))) == whole
 
 
+def test_sets_meet_once_per_size_class(spark):
+    def meetings(sizes):
+        rows = spark.createDataFrame([(i, 7, n) for i, n in enumerate(sizes)], "digest bigint, family bigint, n bigint")
+        parts = {}
+        for r in ngram_join._in_blocks(rows, 80, 1000, 1_000_000).collect():
+            parts.setdefault(r.family, []).append(sizes[r.digest])
+        return sorted(map(sorted, parts.values()))
+
+    assert meetings([100, 101, 102]) == [[100, 101, 102]]
+    assert meetings([100, 101, 120, 150]) == [[100, 101, 120], [120, 150]]
+    assert meetings([100, 300]) == []
+
+
 def test_sets_chained_by_common_passages_stay_in_small_families(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "SKETCH_DOCUMENTS", 10)
     groups = [(i, i + 1) for i in range(30)] + [(100, 101, 102), (101, 102)]
