@@ -93,6 +93,15 @@ def test_a_large_load_is_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
     assert sum(rows) == 1000 and max(rows) <= 100
 
 
+def test_moved_lines_go_to_no_more_tasks_than_spark_serves_without_sorting(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_SHARE", 5)
+    root = tempfile.mkdtemp(prefix="run-")
+    lines = delivery(spark, 5, "may", 20, [f"line {i}" for i in range(1000)])
+    ingest.apply_batch(lines.unionByName(lines), 0, root)
+    rows = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(f"{root}/lines/*/*/*.parquet")]
+    assert sum(rows) == 1000 and len(rows) <= 200 and max(rows) <= 25
+
+
 def test_lines_without_repeats_are_written_where_they_are_read(spark, monkeypatch):
     monkeypatch.setattr(ingest, "ROWS_PER_SHARE", 20)
     folder = tempfile.mkdtemp(prefix="run-")
